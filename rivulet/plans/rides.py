@@ -83,6 +83,14 @@ SELECT driverId, count(*)::BIGINT AS matches, sum(totalFare::DOUBLE) AS total_fa
        sum(tip::DOUBLE) AS total_tip FROM matches GROUP BY driverId
 """
 
+# Running count of finished in-box rides per driver.
+FINISHED_RIDES_PER_DRIVER_SQL = PARSED_RIDES_CTE + """
+SELECT driverId, count(*)::BIGINT AS count FROM fin GROUP BY driverId
+"""
+
+# The stream join yields exactly the batch matches when nothing arrives late.
+RIDE_FARE_MATCH_STREAM_SQL = RIDE_FARE_MATCHES_SQL
+
 # Finished in-box rides per driver and clock hour of ride end.
 DRIVER_HOURLY_FINISHED_RIDES_SQL = PARSED_RIDES_CTE + """
 SELECT driverId, time_bucket(INTERVAL 1 HOUR, endTime) AS window_start,
@@ -205,3 +213,51 @@ def late_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                                             keep=("partition", "offset", "timestamp")))
     late = R.late_messages(rides.select("partition", "offset", "timestamp", "rideId", "endTime"))
     return late.select("partition", "offset", "timestamp", "rideId", "endTime", "lag_seconds")
+
+
+def _topic(spark: SparkSession, data_dir: str, table: str, topic: str,
+           bootstrap_servers: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    from rivulet.sources.topics import read_topic
+    return read_topic(spark, topic=topic, bootstrap_servers=bootstrap_servers,
+                      capture_dir=data_dir, capture_table=table,
+                      max_files_per_trigger=max_files_per_trigger)
+
+
+def finished_rides_per_driver(spark: SparkSession, data_dir: str,
+                              bootstrap_servers: str | None = None, topic: str = "taxirides",
+                              checkpoint: str | None = None, output: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of finished in-box rides per driver, from the ride topic as a stream.
+
+    Reads from the earliest offset and emits the complete table of counts
+    at every trigger; the checkpoint lets a restart resume without losing
+    or recounting rows.
+    """
+    from rivulet.streaming.runner import complete_table
+    msgs = _topic(spark, data_dir, "taxi_ride_msgs", topic, bootstrap_servers,
+                  max_files_per_trigger)
+    rides = R.finished_in_box(R.parse_rides(msgs.select(*_ENVELOPE)))
+    counts = rides.groupBy("driverId").agg(F.count(F.lit(1)).alias("count"))
+    return complete_table(spark, "finished_rides_per_driver", counts, checkpoint, output)
+
+
+def ride_fare_match_stream(spark: SparkSession, data_dir: str,
+                           bootstrap_servers: str | None = None, ride_topic: str = "taxirides",
+                           fare_topic: str = "taxifares", lateness: str = "30 minutes",
+                           checkpoint: str | None = None, output: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ride/fare interval join over both topics as streams.
+
+    Watermarks of ``lateness`` on the fare start and the ride end bound the
+    join state: with the two-hour range condition Spark drops buffered rows
+    that can no longer match.  Matches are appended once, as soon as found.
+    """
+    from rivulet.streaming.runner import appended_table
+    rides = R.finished_in_box(R.parse_rides(_topic(
+        spark, data_dir, "taxi_ride_msgs", ride_topic, bootstrap_servers,
+        max_files_per_trigger).select(*_ENVELOPE)))
+    fares = R.parse_fares(_topic(spark, data_dir, "taxi_fare_msgs", fare_topic,
+                                 bootstrap_servers, max_files_per_trigger).select(*_ENVELOPE))
+    matches = R.interval_join(fares.withWatermark("startTime", lateness),
+                              rides.withWatermark("endTime", lateness))
+    return appended_table(spark, "ride_fare_match_stream", matches, checkpoint, output)

@@ -72,3 +72,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/rivulet/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rivulet`` importable in the session's Python workers.
+
+    Operators that run Python on executors (pandas UDFs, grouped state)
+    call this; it zips the package once per session and adds it with
+    ``addPyFile``, which is what ``spark-submit --py-files`` does.
+    Installing the package on every node makes it unnecessary.
+    """
+    import os
+    import zipfile
+
+    import rivulet
+
+    flag = "spark.rivulet.packageShipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(rivulet.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="rivulet-pyfiles-"), "rivulet.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")
