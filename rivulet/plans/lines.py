@@ -106,7 +106,18 @@ def tumbling_word_counts(spark: SparkSession, data_dir: str, port: int = 9999,
 def running_word_counts(spark: SparkSession, data_dir: str, port: int = 9999,
                         checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Occurrences of every word since the start of the line stream."""
-    agg = L.running_word_counts(_stream(spark, data_dir, port))
+    return running_word_totals(spark, _stream(spark, data_dir, port), checkpoint, output)
+
+
+def running_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str | None = None,
+                        output: str | None = None) -> DataFrame:
+    """Run the word totals of a ``(ts, line)`` stream to the end of its input.
+
+    With the same ``checkpoint`` and ``output`` a later call resumes: rows
+    that arrived in between are read once, totals carry on from the state
+    store, and a batch replayed after a crash rewrites its own folder.
+    """
+    agg = L.running_word_counts(lines)
     return complete_table(spark, "running_word_counts", agg, checkpoint, output)
 
 
