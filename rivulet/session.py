@@ -22,6 +22,10 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streams must not silently drop rows a stateful operator still needs.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # Keyed streaming state (running totals, station monitor) can outgrow the
+    # JVM heap; RocksDB keeps it on local disk, checkpointed to the shared folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
