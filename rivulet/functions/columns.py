@@ -115,3 +115,16 @@ def format_change(delta: Column | str, label: Column | str, group: Column | str)
     signed = F.concat(F.when(d > 0, F.lit("+")).otherwise(F.lit("")), d.cast("string"))
     return F.when(lab.isNotNull(),
                   F.concat(signed, F.lit(" "), lab, F.lit(" ("), grp, F.lit(")")))
+
+
+def compute_once(df: DataFrame, keep: Sequence[str], exprs: Mapping[str, Column]) -> DataFrame:
+    """Project ``keep`` plus the named expressions, each evaluated once per row.
+
+    The expressions come out of a generator (``inline`` of a one-element
+    array).  The optimizer pushes later filters down only to the
+    generator's output, so a filter on a field derived from an expensive
+    expression (a JSON parse, a message split) reads the computed value
+    instead of being rewritten into one fresh copy of the expression per
+    predicate.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))

@@ -73,25 +73,37 @@ def typed(text: Column, type_name: str) -> Column:
 def parse_delimited(df: DataFrame, fields: Sequence[Field], value_col: str = "value",
                     sep: str = ",", keep: Sequence[str] = ()) -> DataFrame:
     """One typed column per declared field, in a single projection."""
-    parts = split_fields(decode_payload(value_col), sep)
+    from rivulet.functions.columns import compute_once
+    split = compute_once(df, keep, {"_parts": split_fields(decode_payload(value_col), sep)})
+    parts = F.col("_parts")
     cols = [typed(F.get(parts, i), f.type).alias(f.name) for i, f in enumerate(fields)]
-    return df.select(*keep, *cols)
+    return split.select(*keep, *cols)
 
 
-def reject_reason(value_text: Column, fields: Sequence[Field], sep: str = ",") -> Column:
-    """Why a message does not give a complete typed record, or NULL if it does.
+def with_reject_reason(df: DataFrame, value_text: Column, fields: Sequence[Field],
+                       keep: Sequence[str], sep: str = ",", out: str = "reason") -> DataFrame:
+    """Add ``out``: why a message does not give a complete typed record, or NULL.
 
     ``too_few_fields`` when the text is NULL or short; otherwise
     ``bad_field:<name>`` for the first field (in field order) that is empty
-    or, for a numeric or time field, not a valid literal.
+    or, for a numeric or time field, not a valid literal.  Every field is
+    split and converted once, in its own projection, before the reasons are
+    tested.
     """
-    parts = split_fields(value_text, sep)
-    reason = F.when(value_text.isNull() | (F.size(parts) < len(fields)),
-                    F.lit("too_few_fields"))
+    from rivulet.functions.columns import compute_once
+    text = df.select(*keep, value_text.alias("_text"))
+    split = compute_once(text, [*keep, "_text"], {"_parts": split_fields(F.col("_text"), sep)})
+    flags = []
     for i, f in enumerate(fields):
-        piece = F.get(parts, i)
+        piece = F.get(F.col("_parts"), i)
         bad = piece == F.lit("")
         if f.type != "string":
             bad = bad | typed(piece, f.type).isNull()
-        reason = reason.when(bad, F.lit(f"bad_field:{f.name}"))
-    return reason
+        flags.append(bad.alias(f"_bad{i}"))
+    checked = split.select(*keep, "_text", (F.col("_text").isNull()
+                                           | (F.size("_parts") < len(fields))).alias("_short"),
+                           *flags)
+    reason = F.when(F.col("_short"), F.lit("too_few_fields"))
+    for i, f in enumerate(fields):
+        reason = reason.when(F.col(f"_bad{i}"), F.lit(f"bad_field:{f.name}"))
+    return checked.select(*keep, F.col("_text").alias("value"), reason.alias(out))

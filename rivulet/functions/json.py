@@ -9,15 +9,34 @@ field only when it is a JSON integer that fits in 64 bits.  Missing,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OBJECT_START = r"^[ \t\n\r]*\{"
+
 
 def parse_json(text: Column) -> Column:
     """VARIANT of the text, or NULL when it is not valid JSON."""
     return F.try_parse_json(text)
 
 
+def parse_objects(df: DataFrame, text: Column, keep: Sequence[str], out: str = "_v") -> DataFrame:
+    """Rows whose ``text`` is a JSON object, with the parsed VARIANT in ``out``.
+
+    The parse runs inside a generator, so later filters on fields of
+    ``out`` stay above it instead of being rewritten by the optimizer into
+    one fresh parse per predicate.  Valid JSON whose first non-blank
+    character is ``{`` is an object, which avoids describing the whole
+    value to learn its kind.
+    """
+    from rivulet.functions.columns import compute_once
+    parsed = compute_once(df.select(*keep, text.alias("_text")), [*keep, "_text"],
+                          {out: parse_json(F.col("_text"))})
+    return parsed.filter(F.col(out).isNotNull() & F.col("_text").rlike(_OBJECT_START)).drop("_text")
+
+
 def json_kind(v: Column) -> Column:
     """Upper-case type name of a VARIANT value (OBJECT<...>, ARRAY<...>, STRING...)."""
     return F.schema_of_variant(v)

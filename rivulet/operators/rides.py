@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import columns as P
 from rivulet.functions.delimited import (FARE_FIELDS, RIDE_FIELDS, decode_payload,
-                                         parse_delimited, reject_reason)
+                                         parse_delimited, with_reject_reason)
 from rivulet.operators.ordered import running_max_before
 
 RIDE_COLUMNS = [f.name for f in RIDE_FIELDS]
@@ -36,9 +36,8 @@ def parse_fares(msgs: DataFrame, keep: Sequence[str] = ("partition", "offset"))
 
 def message_rejects(msgs: DataFrame, fields) -> DataFrame:
     """Messages that do not give a complete typed record, with the reason."""
-    text = decode_payload("value")
-    out = msgs.select("partition", "offset", "timestamp", text.alias("value"),
-                      reject_reason(text, fields).alias("reason"))
+    out = with_reject_reason(msgs, decode_payload("value"), fields,
+                             ["partition", "offset", "timestamp"])
     return out.filter(F.col("reason").isNotNull())
 
 
