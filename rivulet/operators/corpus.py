@@ -120,7 +120,7 @@ def head(df: DataFrame, n: int = 3, by: str | Sequence[str] = ("book",),
 
 
 def approx_vocabulary(lines: DataFrame, by: str | Sequence[str] = ("book",),
-                      line: str = "line", rsd: float = 0.01) -> DataFrame:
+                      line: str = "line", rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct words per corpus with at least one token.
 
     Each task keeps one small sketch per corpus and only sketches are

@@ -154,6 +154,6 @@ def corpus_pair_comparison(spark: SparkSession, data_dir: str, book_a: str | Non
     return C.compare_corpora(probs, book_a, book_b)
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct words per book from mergeable sketches."""
     return C.approx_vocabulary(book_lines(spark, data_dir).select("book", "line"), rsd=rsd)
