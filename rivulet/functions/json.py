@@ -76,3 +76,28 @@ def strings_of_elements(elements: Column, field: str) -> Column:
 def to_json_bytes(v: Column) -> Column:
     """Serialise a VARIANT back to UTF-8 JSON bytes."""
     return F.encode(F.to_json(v), "UTF-8")
+
+
+def extract_json(df: DataFrame, col: Column | str, fields: dict[str, str],
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Typed top-level fields of JSON-object payloads; other rows are dropped.
+
+    ``fields`` maps a field name to ``'string'`` or ``'bigint'``; fields not
+    named are ignored.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    objects = parse_objects(df, text, list(keep))
+    v = F.col("_v")
+    getters = {"string": string_field, "bigint": int64_field}
+    return objects.select(*keep, *[getters[t](v, f"$.{name}").alias(name)
+                                   for name, t in fields.items()])
+
+
+def pluck_or_default(elements: Column, field: str, default: str = "_") -> Column:
+    """The string ``field`` of each element; an empty array gives ``[default]``.
+
+    Elements without a string ``field`` are skipped, so a non-empty array
+    whose elements all lack it gives an empty list.
+    """
+    return F.when(F.size(elements) == 0, F.array(F.lit(default))).otherwise(
+        strings_of_elements(elements, field))

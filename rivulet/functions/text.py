@@ -58,3 +58,18 @@ def mentions_any(col: Column | str, terms: Sequence[str]) -> Column:
 def track_keywords(df: DataFrame, col: str, terms: Sequence[str]) -> DataFrame:
     """Keep rows whose non-NULL text mentions a tracked term."""
     return df.filter(F.col(col).isNotNull() & mentions_any(col, terms))
+
+
+def upper_each(col: Column | str) -> Column:
+    """Upper-case every string of an array (full Unicode mapping: 'ß' -> 'SS')."""
+    return F.transform(F.col(col) if isinstance(col, str) else col, F.upper)
+
+
+def text_length(col: Column | str) -> Column:
+    """Length in Unicode code points (an emoji counts 1)."""
+    return F.length(F.col(col) if isinstance(col, str) else col)
+
+
+def explode_array(df: DataFrame, col: str, out: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per array element; an empty or NULL array gives no row."""
+    return df.select(*keep, F.explode(F.col(col)).alias(out))

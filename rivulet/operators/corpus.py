@@ -130,3 +130,15 @@ def approx_vocabulary(lines: DataFrame, by: str | Sequence[str] = ("book",),
     tokens = lines.select(*by, F.explode(token_array(line)).alias("word"))
     return tokens.groupBy(*by).agg(
         F.approx_count_distinct("word", rsd).cast("double").alias("vocabulary_estimate"))
+
+
+def top_word_probabilities(counts: DataFrame, totals: DataFrame, k: int = 10,
+                           by: str | Sequence[str] = ("book",)) -> DataFrame:
+    """The top ``k`` words per corpus with ``probability = count / token_total``
+    and the ``token_total`` itself; the divisor covers all words of the
+    corpus, not only the top ones."""
+    by = _by(by)
+    top = top_words(counts, k, by)
+    return top.join(totals.select(*by, "token_total"), by).select(
+        *by, "rank", "word", "count", (F.col("count") / F.col("token_total")).alias("probability"),
+        "token_total")

@@ -60,3 +60,19 @@ def expand_series(df: DataFrame, first: str, last: str, step: str, out: str,
     points = chunks.select(*keep, "_first", F.explode(F.sequence(lo, hi)).alias("_i"))
     return points.select(*keep, F.timestamp_micros(F.col("_first") + F.col("_i") * F.lit(step_us))
                          .alias(out))
+
+
+def bound_lateness(df: DataFrame, ts: str, delay: str = "30 minutes") -> DataFrame:
+    """Event-time watermark on ``ts`` (cast to a timestamp first).
+
+    Stateful operators downstream may drop rows older than the largest
+    ``ts`` seen minus ``delay`` and evict state past it.
+    """
+    if dict(df.dtypes)[ts] != "timestamp":
+        df = df.withColumn(ts, F.col(ts).cast("timestamp"))
+    return df.withWatermark(ts, delay)
+
+
+def running_count(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
+    """Rows per key since the start (complete or update mode on streams)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))

@@ -107,11 +107,10 @@ def word_report(lines: DataFrame, k: int = 10, by: str = "book") -> DataFrame:
     occ = C.token_occurrences(lines, by)
     counts = occ.filter(F.col("word").isNotNull())
     sizes = C.corpus_sizes(occ, by)
-    top = C.top_words(counts, k, by)
-    return (top.join(sizes, by)
+    top = C.top_word_probabilities(counts, sizes, k, by)
+    return (top.join(sizes.select(by, "vocabulary"), by)
             .select(by, F.col("rank").cast("int").alias("rank"), "word", "count",
-                    (F.col("count") / F.col("token_total")).alias("probability"),
-                    "token_total", "vocabulary"))
+                    "probability", "token_total", "vocabulary"))
 
 
 def corpus_word_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

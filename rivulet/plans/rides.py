@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import rides as R
-from rivulet.operators.windows import windowed
+from rivulet.operators.windows import bound_lateness, running_count, windowed
 from rivulet.sources.tables import read_table
 
 _ENVELOPE = ["value", "partition", "offset", "timestamp"]
@@ -237,7 +237,7 @@ def finished_rides_per_driver(spark: SparkSession, data_dir: str,
     msgs = _topic(spark, data_dir, "taxi_ride_msgs", topic, bootstrap_servers,
                   max_files_per_trigger)
     rides = R.finished_in_box(R.parse_rides(msgs.select(*_ENVELOPE)))
-    counts = rides.groupBy("driverId").agg(F.count(F.lit(1)).alias("count"))
+    counts = running_count(rides, ["driverId"])
     return complete_table(spark, "finished_rides_per_driver", counts, checkpoint, output)
 
 
@@ -258,6 +258,6 @@ def ride_fare_match_stream(spark: SparkSession, data_dir: str,
         max_files_per_trigger).select(*_ENVELOPE)))
     fares = R.parse_fares(_topic(spark, data_dir, "taxi_fare_msgs", fare_topic,
                                  bootstrap_servers, max_files_per_trigger).select(*_ENVELOPE))
-    matches = R.interval_join(fares.withWatermark("startTime", lateness),
-                              rides.withWatermark("endTime", lateness))
+    matches = R.interval_join(bound_lateness(fares, "startTime", lateness),
+                              bound_lateness(rides, "endTime", lateness))
     return appended_table(spark, "ride_fare_match_stream", matches, checkpoint, output)
