@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rivulet.operators import lines as L
 from rivulet.sources.lines import read_line_stream
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import complete_table
+from rivulet.operators.windows import bound_lateness
+from rivulet.streaming.runner import appended_table, complete_table
 
 _WINDOWS_CTE = """
 WITH l AS (SELECT ts, line FROM socket_lines WHERE port = {port}),
@@ -92,15 +93,27 @@ def port_lines(spark: SparkSession, data_dir: str, port: int) -> DataFrame:
     return lines.filter(F.col("port") == port).select("ts", "line")
 
 
-def _stream(spark: SparkSession, data_dir: str, port: int) -> DataFrame:
-    return read_line_stream(spark, capture_dir=data_dir, port=port)
+def _stream(spark: SparkSession, data_dir: str, port: int, lateness: str | None = None) -> DataFrame:
+    lines = read_line_stream(spark, capture_dir=data_dir, port=port)
+    return bound_lateness(lines, "ts", lateness) if lateness else lines
+
+
+def _windowed_result(spark: SparkSession, job: str, agg: DataFrame, lateness: str | None,
+                     checkpoint: str | None, output: str | None) -> DataFrame:
+    """Complete mode without a lateness bound (every window kept and re-emitted,
+    exact for any arrival order); with one, append mode: each window is
+    written once when the watermark passes its end and its state is dropped."""
+    if lateness:
+        return appended_table(spark, job, agg, checkpoint, output)
+    return complete_table(spark, job, agg, checkpoint, output)
 
 
 def tumbling_word_counts(spark: SparkSession, data_dir: str, port: int = 9999,
-                         checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None, output: str | None = None,
+                         lateness: str | None = None) -> DataFrame:
     """Word counts per 10-second tumbling window of the line stream."""
-    agg = L.tumbling_word_counts(_stream(spark, data_dir, port))
-    return complete_table(spark, "tumbling_word_counts", agg, checkpoint, output)
+    agg = L.tumbling_word_counts(_stream(spark, data_dir, port, lateness))
+    return _windowed_result(spark, "tumbling_word_counts", agg, lateness, checkpoint, output)
 
 
 def running_word_counts(spark: SparkSession, data_dir: str, port: int = 9999,
@@ -122,25 +135,27 @@ def running_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str |
 
 
 def sliding_line_counts(spark: SparkSession, data_dir: str, port: int = 9999,
-                        checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, output: str | None = None,
+                        lateness: str | None = None) -> DataFrame:
     """Lines per 10-second window sliding every 2 seconds."""
-    agg = L.sliding_line_counts(_stream(spark, data_dir, port))
-    return complete_table(spark, "sliding_line_counts", agg, checkpoint, output)
+    agg = L.sliding_line_counts(_stream(spark, data_dir, port, lateness))
+    return _windowed_result(spark, "sliding_line_counts", agg, lateness, checkpoint, output)
 
 
 def sliding_number_sums(spark: SparkSession, data_dir: str, port: int = 9998,
-                        checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, output: str | None = None,
+                        lateness: str | None = None) -> DataFrame:
     """Sum of integer lines per sliding window; other lines are skipped."""
-    agg = L.sliding_number_sums(_stream(spark, data_dir, port))
-    return complete_table(spark, "sliding_number_sums", agg, checkpoint, output)
+    agg = L.sliding_number_sums(_stream(spark, data_dir, port, lateness))
+    return _windowed_result(spark, "sliding_number_sums", agg, lateness, checkpoint, output)
 
 
 def sliding_error_token_counts(spark: SparkSession, data_dir: str, port: int = 9999,
                                needle: str = "ERROR", checkpoint: str | None = None,
-                               output: str | None = None) -> DataFrame:
+                               output: str | None = None, lateness: str | None = None) -> DataFrame:
     """Count of each distinct token containing the needle per sliding window."""
-    agg = L.sliding_token_counts(_stream(spark, data_dir, port), needle)
-    return complete_table(spark, "sliding_error_token_counts", agg, checkpoint, output)
+    agg = L.sliding_token_counts(_stream(spark, data_dir, port, lateness), needle)
+    return _windowed_result(spark, "sliding_error_token_counts", agg, lateness, checkpoint, output)
 
 
 def sliding_line_counts_dense(spark: SparkSession, data_dir: str, port: int = 9999) -> DataFrame:

@@ -159,3 +159,17 @@ def test_ride_fare_stream_misses_only_late_matches(spark, sf001, scratch):
     expected = Counter(rows_of_spark(rides.ride_fare_matches(spark, scratch)))
     assert not (streamed - expected)
     assert sum(streamed.values()) >= 0.9 * sum(expected.values())
+
+
+def test_bounded_lateness_appends_closed_windows(spark, scratch):
+    # Made-up lines: three bursts, the last far enough ahead to close the others.
+    folder = os.path.join(scratch, "socket_lines.parquet")
+    rows = [(9999, "2026-03-02 00:00:01", "a"), (9999, "2026-03-02 00:00:03", "b"),
+            (9999, "2026-03-02 00:01:00", "c"), (9999, "2026-03-02 01:00:00", "d")]
+    df = spark.createDataFrame(rows, "port int, t string, line string").select(
+        "port", F.col("t").cast("timestamp").alias("ts"), "line")
+    df.coalesce(1).write.parquet(folder)
+    bounded = line_plans.sliding_line_counts(spark, scratch, lateness="10 seconds")
+    exact = L.sliding_line_counts(df.select("ts", "line"))
+    closed = exact.filter(F.col("window_end") <= F.lit("2026-03-02 00:59:50").cast("timestamp"))
+    assert Counter(rows_of_spark(bounded)) == Counter(rows_of_spark(closed))
