@@ -44,6 +44,7 @@ JOBS = {
         rides.unmatched_finished_rides, rides.driver_fare_totals,
         rides.driver_hourly_finished_rides, rides.late_ride_messages,
         rides.finished_rides_per_driver, rides.ride_fare_match_stream,
+        rides.ride_duration_profile, rides.fare_payment_mix, stations.station_status_changes,
         posts.parsed_posts, posts.top_hashtags_per_minute, posts.tracked_post_capture,
         posts.hashtag_minute_trends,
         stations.parsed_station_readings, stations.station_stand_deltas,

@@ -261,3 +261,43 @@ def ride_fare_match_stream(spark: SparkSession, data_dir: str,
     matches = R.interval_join(bound_lateness(fares, "startTime", lateness),
                               bound_lateness(rides, "endTime", lateness))
     return appended_table(spark, "ride_fare_match_stream", matches, checkpoint, output)
+
+
+# Duration statistics of finished in-box rides per driver.
+RIDE_DURATION_PROFILE_SQL = PARSED_RIDES_CTE + """
+, d AS (SELECT driverId, epoch(endTime) - epoch(startTime) AS s FROM fin
+        WHERE endTime IS NOT NULL AND startTime IS NOT NULL)
+SELECT driverId, count(*)::BIGINT AS rides, avg(s) AS mean_duration_s,
+       stddev_pop(s) AS stdev_duration_s, max(s)::BIGINT AS max_duration_s
+FROM d GROUP BY driverId
+"""
+
+# Fares, summed fares and tips per payment type and UTC day of the fare's start.
+FARE_PAYMENT_MIX_SQL = PARSED_RIDES_CTE + """
+SELECT paymentType, time_bucket(INTERVAL 1 DAY, startTime) AS day_start, count(*)::BIGINT AS fares,
+       sum(totalFare::DOUBLE) AS total_fare, sum(tip::DOUBLE) AS total_tip
+FROM fares WHERE startTime IS NOT NULL GROUP BY ALL
+"""
+
+
+def ride_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver: finished in-box rides and their duration mean, population
+    deviation and maximum in seconds, to spot implausible trips."""
+    rides = finished_rides_in_box(spark, data_dir).filter(
+        F.col("endTime").isNotNull() & F.col("startTime").isNotNull())
+    seconds = (F.unix_seconds("endTime") - F.unix_seconds("startTime")).alias("s")
+    return rides.select("driverId", seconds).groupBy("driverId").agg(
+        F.count(F.lit(1)).alias("rides"), F.avg("s").alias("mean_duration_s"),
+        F.stddev_pop("s").alias("stdev_duration_s"), F.max("s").alias("max_duration_s"))
+
+
+def fare_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment type (exact text, empty included) and UTC day of the fare's
+    start: number of fares and summed fares and tips, for revenue reporting."""
+    fares = parsed_fares(spark, data_dir).filter(F.col("startTime").isNotNull())
+    out = windowed(fares, "startTime", "1 day", by=["paymentType"],
+                   aggs=[F.count(F.lit(1)).alias("fares"),
+                         F.sum(F.col("totalFare").cast("double")).alias("total_fare"),
+                         F.sum(F.col("tip").cast("double")).alias("total_tip")])
+    return out.select("paymentType", F.col("window_start").alias("day_start"), "fares",
+                      "total_fare", "total_tip")
