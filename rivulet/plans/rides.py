@@ -93,8 +93,8 @@ RIDE_FARE_MATCH_STREAM_SQL = RIDE_FARE_MATCHES_SQL
 
 # Finished in-box rides per driver and clock hour of ride end.
 DRIVER_HOURLY_FINISHED_RIDES_SQL = PARSED_RIDES_CTE + """
-SELECT driverId, time_bucket(INTERVAL 1 HOUR, endTime) AS window_start,
-       time_bucket(INTERVAL 1 HOUR, endTime) + INTERVAL 1 HOUR AS window_end,
+SELECT driverId, to_timestamp(floor(epoch(endTime) / 3600) * 3600) AS window_start,
+       to_timestamp(floor(epoch(endTime) / 3600) * 3600) + INTERVAL 1 HOUR AS window_end,
        count(*)::BIGINT AS rides
 FROM fin WHERE endTime IS NOT NULL GROUP BY ALL
 """
@@ -274,7 +274,7 @@ FROM d GROUP BY driverId
 
 # Fares, summed fares and tips per payment type and UTC day of the fare's start.
 FARE_PAYMENT_MIX_SQL = PARSED_RIDES_CTE + """
-SELECT paymentType, time_bucket(INTERVAL 1 DAY, startTime) AS day_start, count(*)::BIGINT AS fares,
+SELECT paymentType, to_timestamp(floor(epoch(startTime) / 86400) * 86400) AS day_start, count(*)::BIGINT AS fares,
        sum(totalFare::DOUBLE) AS total_fare, sum(tip::DOUBLE) AS total_tip
 FROM fares WHERE startTime IS NOT NULL GROUP BY ALL
 """
