@@ -9,6 +9,8 @@ import os
 import tempfile
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -19,7 +21,7 @@ from rivulet.operators import keyed as K
 from rivulet.operators import lines as L
 from rivulet.plans import keyed, lines as line_plans, posts, rides, stations
 from rivulet.streaming.runner import read_latest_batch
-from tests.compare import rows_of_spark
+from tests.compare import duck, rows_of_duck, rows_of_spark
 
 
 def split_table(src: str, dest_dir: str, name: str, batch_of, batches: int) -> None:
@@ -48,6 +50,17 @@ def by_arrival(batches: int):
     return assign
 
 
+def by_time(batches: int):
+    """Batch index from the order (timestamp, partition, offset)."""
+    def assign(table: pa.Table):
+        df = table.select(["partition", "offset", "timestamp"]).to_pandas()
+        order = df.sort_values(["timestamp", "partition", "offset"], kind="stable").index
+        batch = pd.Series(0, index=df.index)
+        batch.loc[order] = (np.arange(len(order)) * batches) // max(len(order), 1)
+        return pa.array(batch.to_numpy())
+    return assign
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-streams-")
@@ -151,13 +164,27 @@ def test_sliding_window_case(spark):
 
 def test_ride_fare_stream_misses_only_late_matches(spark, sf001, scratch):
     split_table(os.path.join(sf001, "taxi_ride_msgs.parquet"), scratch, "taxi_ride_msgs",
-                by_arrival(3), 3)
+                by_time(3), 3)
     split_table(os.path.join(sf001, "taxi_fare_msgs.parquet"), scratch, "taxi_fare_msgs",
-                by_arrival(3), 3)
+                by_time(3), 3)
     streamed = Counter(rows_of_spark(rides.ride_fare_match_stream(
         spark, scratch, max_files_per_trigger=1)))
     expected = Counter(rows_of_spark(rides.ride_fare_matches(spark, scratch)))
     assert not (streamed - expected)
+    missing = expected - streamed
+    # A match may be missing only if its fare or its ride arrived more than
+    # 30 minutes behind the largest event time already seen on its side.
+    con = duck(scratch)
+    late_fares = {(r[0], r[1]) for r in rows_of_duck(con, rides.PARSED_RIDES_CTE + """
+        , f AS (SELECT rideId, startTime, max(startTime) OVER (ORDER BY "timestamp", partition,
+                  "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM fares)
+        SELECT rideId, startTime FROM f WHERE startTime < hi - INTERVAL 30 MINUTE""")}
+    late_rides = {(r[0], r[1]) for r in rows_of_duck(con, rides.PARSED_RIDES_CTE + """
+        , r AS (SELECT rideId, endTime, max(endTime) OVER (ORDER BY "timestamp", partition,
+                  "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM fin)
+        SELECT rideId, endTime FROM r WHERE endTime < hi - INTERVAL 30 MINUTE""")}
+    for m in missing:
+        assert (m[0], m[1]) in late_fares or (m[4], m[5]) in late_rides, m
     assert sum(streamed.values()) >= 0.9 * sum(expected.values())
 
 
