@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it equals that SQL in DuckDB."""
+"""Every query with SQL stated beside it returns what that SQL returns in DuckDB."""
 
 import importlib
 import inspect
