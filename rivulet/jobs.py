@@ -29,6 +29,9 @@ import inspect
 import sys
 
 from rivulet.plans import corpus, custom, digits, keyed, lines, posts, rides, stations
+from rivulet.session import build_session
+from rivulet.sources.sinks import publish, write_new_version
+from rivulet.sources.text import read_text
 
 JOBS = {
     fn.__name__: fn for fn in [
@@ -98,14 +101,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], help="name=value")
     args = parser.parse_args(argv)
 
-    from rivulet.session import build_session
     spark = build_session(f"rivulet-{args.query}")
     fn = JOBS[args.query]
     kwargs = _params(args.param, fn)
     accepted = inspect.signature(fn).parameters
 
     if args.query == "corpus_word_report" and args.text:
-        from rivulet.sources.text import read_text
         result = corpus.word_report(read_text(spark, args.text), kwargs.get("k", 10))
         result.write.mode(args.mode).parquet(args.output)
         return
@@ -120,12 +121,10 @@ def main(argv: list[str] | None = None) -> None:
     result = fn(spark, args.input, **kwargs)
 
     if args.query in _PUBLISHERS:
-        from rivulet.sources.sinks import publish
         publish(result, value=_PUBLISHERS[args.query], bootstrap_servers=args.bootstrap_servers,
                 topic=args.publish_topic, path=None if args.publish_topic else args.output,
                 mode=args.mode)
     elif args.query == "keyed_table_upsert":
-        from rivulet.sources.sinks import write_new_version
         write_new_version(spark, result, args.output, inputs=[args.input])
     elif "checkpoint" in accepted or args.query == "keyed_table_upsert_stream":
         pass  # the stream already wrote its output below --output
