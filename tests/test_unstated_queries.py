@@ -76,3 +76,16 @@ def test_upsert_job_writes_new_versions_only(spark, sf0001):
     assert v1 == v2
     with pytest.raises(ValueError):
         jobs.main(["keyed_table_upsert", "--input", sf0001, "--output", sf0001 + "/kv"])
+
+
+def test_stream_job_resumes_from_its_output_folder(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-job-"), "rides")
+    jobs.main(["finished_rides_per_driver", "--input", sf0001, "--output", out])
+    jobs.main(["finished_rides_per_driver", "--input", sf0001, "--output", out])
+    stream_dir = os.path.join(out, "stream")
+    assert "_checkpoint" in os.listdir(stream_dir)
+    batches = sorted(n for n in os.listdir(stream_dir) if n.startswith("batch_id="))
+    latest = os.path.join(stream_dir, batches[-1])
+    counted = duckdb.sql(f"SELECT sum(count) FROM '{latest}/*.parquet'").fetchall()[0][0]
+    from rivulet.plans.rides import finished_rides_in_box
+    assert counted == finished_rides_in_box(spark, sf0001).count()
