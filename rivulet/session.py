@@ -40,6 +40,9 @@ def build_session(app_name: str = "rivulet", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOT_KEY = "spark.rivulet.localCheckpointRoot"
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -50,24 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, stream outputs and lineage cuts all live below
     it, so they survive the loss of any executor.  On a cluster the setting
     is required.  In local mode (one machine, as in tests) a private
-    temporary folder is created and recorded when the setting is absent.
+    temporary folder is created and used when the setting is absent.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get(_LOCAL_ROOT_KEY, None)
     if not root:
         if not _is_local(spark):
             raise ValueError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, object store) before running streaming jobs")
         root = tempfile.mkdtemp(prefix="rivulet-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(_LOCAL_ROOT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
