@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     # JVM heap; RocksDB keeps it on local disk, checkpointed to the shared folder.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only state changes per micro-batch instead of full snapshots.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
