@@ -88,23 +88,27 @@ def top_words(counts: DataFrame, k: int = 10, by: str | Sequence[str] = ("book",
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def compare_corpora(probabilities: DataFrame, book_a: str, book_b: str,
+def compare_corpora(counts: DataFrame, book_a: str, book_b: str,
                     by: str = "book") -> DataFrame:
     """Per word of either corpus: both counts and probabilities (0 when absent)
-    and ``prob_diff = prob_a - prob_b``."""
-    def side(name: str, suffix: str) -> DataFrame:
-        return (probabilities.filter(F.col(by) == F.lit(name))
-                .select("word", F.col("count").alias(f"count_{suffix}"),
-                        F.col("probability").alias(f"prob_{suffix}")))
+    and ``prob_diff = prob_a - prob_b``.
+
+    One aggregation by word with per-corpus conditional sums replaces a full
+    outer join of the two sides; the two token totals are a two-row table.
+    """
+    pair = counts.filter(F.col(by).isin(book_a, book_b))
+    totals = pair.groupBy(by).agg(F.sum("count").alias("_total"))
+    # At most two rows (one per corpus), so broadcasting it is always safe.
+    probs = pair.join(F.broadcast(totals), by).withColumn(
+        "_p", F.col("count") / F.col("_total"))
+
+    def pick(name: str, col: str, zero):
+        return F.coalesce(F.sum(F.when(F.col(by) == F.lit(name), F.col(col))), zero)
 
-    joined = side(book_a, "a").join(side(book_b, "b"), "word", "full_outer")
     zero_l, zero_d = F.lit(0).cast("long"), F.lit(0.0)
-    out = joined.select(
-        "word",
-        F.coalesce("count_a", zero_l).alias("count_a"),
-        F.coalesce("count_b", zero_l).alias("count_b"),
-        F.coalesce("prob_a", zero_d).alias("prob_a"),
-        F.coalesce("prob_b", zero_d).alias("prob_b"))
+    out = probs.groupBy("word").agg(
+        pick(book_a, "count", zero_l).alias("count_a"), pick(book_b, "count", zero_l).alias("count_b"),
+        pick(book_a, "_p", zero_d).alias("prob_a"), pick(book_b, "_p", zero_d).alias("prob_b"))
     return out.withColumn("prob_diff", F.col("prob_a") - F.col("prob_b"))
 
 
@@ -133,12 +137,23 @@ def approx_vocabulary(lines: DataFrame, by: str | Sequence[str] = ("book",),
 
 
 def top_word_probabilities(counts: DataFrame, totals: DataFrame, k: int = 10,
-                           by: str | Sequence[str] = ("book",)) -> DataFrame:
+                           by: str | Sequence[str] = ("book",),
+                           extra: Sequence[str] = ()) -> DataFrame:
     """The top ``k`` words per corpus with ``probability = count / token_total``
-    and the ``token_total`` itself; the divisor covers all words of the
-    corpus, not only the top ones."""
+    and the ``token_total`` itself (plus ``extra`` columns of ``totals``); the
+    divisor covers all words of the corpus, not only the top ones."""
     by = _by(by)
     top = top_words(counts, k, by)
-    return top.join(totals.select(*by, "token_total"), by).select(
+    return top.join(totals.select(*by, "token_total", *extra), by).select(
         *by, "rank", "word", "count", (F.col("count") / F.col("token_total")).alias("probability"),
-        "token_total")
+        "token_total", *extra)
+
+
+def word_totals(counts: DataFrame, by: str | Sequence[str] = ("book",)) -> DataFrame:
+    """Token total and vocabulary per corpus that has tokens, from word counts.
+
+    Deriving both from the same counts lets Spark share one shuffle between
+    a query's branches.
+    """
+    return counts.groupBy(*_by(by)).agg(F.sum("count").cast("long").alias("token_total"),
+                                        F.count(F.lit(1)).alias("vocabulary"))

@@ -8,12 +8,12 @@ gap-free (dense) series are built on tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import parse_int
 from rivulet.functions.text import token_array
-from rivulet.operators.windows import expand_series, last_window_start, windowed
+from rivulet.operators.windows import duration_seconds, expand_series, last_window_start, windowed
 
 SIZE = "10 seconds"
 SLIDE = "2 seconds"
@@ -56,9 +56,23 @@ def sliding_token_counts(lines: DataFrame, needle: str = "ERROR", size: str = SI
     return windowed(hits, ts, size, slide, by=["word"])
 
 
-def dense_line_counts(sparse: DataFrame, slide: str = SLIDE, size: str = SIZE) -> DataFrame:
-    """Gap-free series from the first to the last non-empty window, zeros filled."""
-    bounds = sparse.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))
+def _first_window_start(ts: Column, size: str, slide: str) -> Column:
+    """Start of the earliest sliding window that holds ``ts``."""
+    reach = duration_seconds(size) - duration_seconds(slide)
+    return last_window_start(ts, slide) - F.expr(f"INTERVAL {reach} SECONDS")
+
+
+def dense_line_counts(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
+                      ts: str = "ts") -> DataFrame:
+    """Sliding line counts as a gap-free series from the first to the last
+    non-empty window, empty windows counted 0.
+
+    The series bounds come from the smallest and largest timestamp (a narrow
+    aggregate), not from a second pass over the sliding windows.
+    """
+    sparse = sliding_line_counts(lines, size, slide, ts)
+    bounds = lines.agg(_first_window_start(F.min(ts), size, slide).alias("first"),
+                       last_window_start(F.max(ts), slide).alias("last"))
     grid = expand_series(bounds, "first", "last", slide, "window_start")
     filled = grid.join(sparse, "window_start", "left")
     return filled.select(
@@ -66,11 +80,13 @@ def dense_line_counts(sparse: DataFrame, slide: str = SLIDE, size: str = SIZE) -
         F.coalesce(F.col("count"), F.lit(0).cast("long")).alias("count"))
 
 
-def dense_token_counts(sparse: DataFrame, lines: DataFrame, slide: str = SLIDE,
-                       size: str = SIZE, ts: str = "ts") -> DataFrame:
-    """Per word, every window from its first occurrence to the last window
-    holding any line, zeros filled."""
-    firsts = sparse.groupBy("word").agg(F.min("window_start").alias("first"))
+def dense_token_counts(lines: DataFrame, needle: str = "ERROR", size: str = SIZE,
+                       slide: str = SLIDE, ts: str = "ts") -> DataFrame:
+    """Per token containing ``needle``: every window from its first occurrence
+    to the last window holding any line, zeros filled."""
+    hits = tokens(lines, ts=ts).filter(F.col("word").contains(needle))
+    sparse = windowed(hits, ts, size, slide, by=["word"])
+    firsts = hits.groupBy("word").agg(_first_window_start(F.min(ts), size, slide).alias("first"))
     # A global aggregate: exactly one row, safe to broadcast.
     last = lines.agg(last_window_start(F.max(ts), slide).alias("last"))
     spans = firsts.join(F.broadcast(last), how="inner", on=F.lit(True))

@@ -24,16 +24,17 @@ def windowed(df: DataFrame, ts: str, size: str, slide: str | None = None,
                           F.col("window.end").alias("window_end"), *names)
 
 
-def _seconds(duration: str) -> int:
+def duration_seconds(duration: str) -> int:
+    """Seconds in a duration such as ``'10 seconds'`` or ``'1 hour'``."""
     amount, unit = duration.split()
     factor = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60,
-              "hour": 3600, "hours": 3600}[unit]
+              "hour": 3600, "hours": 3600, "day": 86400, "days": 86400}[unit]
     return int(amount) * factor
 
 
 def last_window_start(ts: Column, slide: str) -> Column:
     """Start of the latest sliding window that holds ``ts``."""
-    step = _seconds(slide) * 1_000_000
+    step = duration_seconds(slide) * 1_000_000
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
@@ -46,7 +47,7 @@ def expand_series(df: DataFrame, first: str, last: str, step: str, out: str,
     over tasks before the final expansion, so no single array or task holds
     a whole series.
     """
-    step_us = _seconds(step) * 1_000_000
+    step_us = duration_seconds(step) * 1_000_000
     first_us, last_us = F.unix_micros(F.col(first)), F.unix_micros(F.col(last))
     steps = F.floor((last_us - first_us) / F.lit(step_us)).cast("long") + F.lit(1)
     base = df.select(*keep, first_us.alias("_first"), steps.alias("_steps")).filter("_steps > 0")

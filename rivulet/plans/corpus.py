@@ -97,20 +97,16 @@ def corpus_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative frequency of every word within its book."""
-    occ = C.token_occurrences(book_lines(spark, data_dir).select("book", "line"))
-    counts = occ.filter(F.col("word").isNotNull())
-    return C.word_probabilities(counts, C.corpus_sizes(occ))
+    counts = C.word_counts(book_lines(spark, data_dir).select("book", "line"))
+    return C.word_probabilities(counts, C.word_totals(counts))
 
 
 def word_report(lines: DataFrame, k: int = 10, by: str = "book") -> DataFrame:
     """Top ``k`` words per corpus with probability, token total and vocabulary."""
-    occ = C.token_occurrences(lines, by)
-    counts = occ.filter(F.col("word").isNotNull())
-    sizes = C.corpus_sizes(occ, by)
-    top = C.top_word_probabilities(counts, sizes, k, by)
-    return (top.join(sizes.select(by, "vocabulary"), by)
-            .select(by, F.col("rank").cast("int").alias("rank"), "word", "count",
-                    "probability", "token_total", "vocabulary"))
+    counts = C.word_counts(lines, by)
+    top = C.top_word_probabilities(counts, C.word_totals(counts, by), k, by, extra=["vocabulary"])
+    return top.select(by, F.col("rank").cast("int").alias("rank"), "word", "count",
+                      "probability", "token_total", "vocabulary")
 
 
 def corpus_word_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -147,10 +143,7 @@ def corpus_pair_comparison(spark: SparkSession, data_dir: str, book_a: str | Non
         book_a = book_a or names[0]
         book_b = book_b or names[1]
     pair = lines.filter(F.col("book").isin(book_a, book_b))
-    occ = C.token_occurrences(pair)
-    counts = occ.filter(F.col("word").isNotNull())
-    probs = C.word_probabilities(counts, C.corpus_sizes(occ))
-    return C.compare_corpora(probs, book_a, book_b)
+    return C.compare_corpora(C.word_counts(pair), book_a, book_b)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:

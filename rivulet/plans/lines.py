@@ -160,11 +160,10 @@ def sliding_error_token_counts(spark: SparkSession, data_dir: str, port: int = 9
 
 def sliding_line_counts_dense(spark: SparkSession, data_dir: str, port: int = 9999) -> DataFrame:
     """Sliding line counts as a gap-free series with zeros."""
-    return L.dense_line_counts(L.sliding_line_counts(port_lines(spark, data_dir, port)))
+    return L.dense_line_counts(port_lines(spark, data_dir, port))
 
 
 def sliding_error_token_counts_dense(spark: SparkSession, data_dir: str, port: int = 9999,
                                      needle: str = "ERROR") -> DataFrame:
     """Sliding ERROR-token counts where a token, once seen, reports zeros later."""
-    lines = port_lines(spark, data_dir, port)
-    return L.dense_token_counts(L.sliding_token_counts(lines, needle), lines)
+    return L.dense_token_counts(port_lines(spark, data_dir, port), needle)

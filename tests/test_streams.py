@@ -155,9 +155,9 @@ def test_sliding_window_case(spark):
     assert by_end(tokens.filter("word = 'ERROR'"), "count") == {
         2: 1, 4: 2, 6: 2, 8: 2, 10: 2, 12: 1}
     assert by_end(tokens.filter("word = 'myERROR'"), "count") == {4: 1, 6: 1, 8: 1, 10: 1, 12: 1}
-    dense = by_end(L.dense_line_counts(L.sliding_line_counts(log)), "count")
+    dense = by_end(L.dense_line_counts(log), "count")
     assert dense[14] == 0 and len(dense) == 12
-    dense_tok = L.dense_token_counts(tokens, log)
+    dense_tok = L.dense_token_counts(log)
     my = by_end(dense_tok.filter("word = 'myERROR'"), "count")
     assert min(my) == 4 and max(my) == 24 and my[14] == 0 and my[24] == 0
 

@@ -54,10 +54,9 @@ def test_stream_tokens_keep_empty_pieces(tiny_lines):
 
 def test_compare_corpora_is_antisymmetric(tiny_lines, spark):
     lines = tiny_lines.unionByName(spark.createDataFrame([("b2", "the dog")], "book string, line string"))
-    occ = C.token_occurrences(lines)
-    probs = C.word_probabilities(occ.filter("word is not null"), C.corpus_sizes(occ))
-    ab = {r.word: r for r in C.compare_corpora(probs, "b1", "b2").collect()}
-    ba = {r.word: r for r in C.compare_corpora(probs, "b2", "b1").collect()}
+    counts = C.word_counts(lines)
+    ab = {r.word: r for r in C.compare_corpora(counts, "b1", "b2").collect()}
+    ba = {r.word: r for r in C.compare_corpora(counts, "b2", "b1").collect()}
     assert set(ab) == {"the", "cat", "The", "cat.", "dog"}
     for w in ab:
         assert ab[w].prob_diff == pytest.approx(-ba[w].prob_diff)
