@@ -5,6 +5,8 @@ in arrival order, so state crosses batch boundaries, late rows arrive
 after newer ones, and restarts resume from checkpoints.
 """
 
+import datetime as dt
+import json
 import os
 import tempfile
 from collections import Counter
@@ -200,3 +202,41 @@ def test_bounded_lateness_appends_closed_windows(spark, scratch):
     exact = L.sliding_line_counts(df.select("ts", "line"))
     closed = exact.filter(F.col("window_end") <= F.lit("2026-03-02 00:59:50").cast("timestamp"))
     assert Counter(rows_of_spark(bounded)) == Counter(rows_of_spark(closed))
+
+
+def _station_file(folder, k, rows):
+    """Write made-up station readings as envelope rows, one file per batch."""
+    def msg(stands):
+        return json.dumps({"contract_name": "A", "number": 1, "address": "addr",
+                           "available_bike_stands": stands}).encode("utf-8")
+    table = pa.table({
+        "key": pa.array([None] * len(rows), pa.binary()),
+        "value": pa.array([msg(s) for _, _, s in rows], pa.binary()),
+        "topic": pa.array(["station-readings"] * len(rows)),
+        "partition": pa.array([0] * len(rows), pa.int32()),
+        "offset": pa.array([off for off, _, _ in rows], pa.int64()),
+        "timestamp": pa.array([dt.datetime(2026, 3, 2, 10, minute) for _, minute, _ in rows],
+                              pa.timestamp("us", tz="UTC")),
+        "timestampType": pa.array([0] * len(rows), pa.int32()),
+    })
+    path = os.path.join(folder, f"part-{k:04d}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + k * 10, 1_700_000_000 + k * 10))
+
+
+def test_station_monitor_corrects_and_cancels_changes(spark, scratch):
+    folder = os.path.join(scratch, "station_msgs.parquet")
+    os.makedirs(folder)
+    # Batch 0: readings at minutes 0, 10, 20 with stands 5, 8, 5.
+    _station_file(folder, 0, [(0, 0, 5), (1, 10, 8), (2, 20, 5)])
+    # Batch 1: a late reading at minute 5 with 8 stands: the change at minute 5
+    # appears (+3) and the change at minute 10 (+3) is cancelled.
+    _station_file(folder, 1, [(3, 5, 8)])
+    # Batch 2: a late reading at minute 15 with 6 stands: minute 15 becomes -2
+    # and minute 20 is corrected from -3 to -1.
+    _station_file(folder, 2, [(4, 15, 6)])
+    streamed = stations.station_stand_changes(spark, scratch, max_files_per_trigger=1)
+    got = sorted((r.offset, r.delta, r.line) for r in streamed.collect())
+    assert got == [(2, -1, "-1 addr (A)"), (3, 3, "+3 addr (A)"), (4, -2, "-2 addr (A)")]
+    assert Counter(rows_of_spark(streamed)) == Counter(rows_of_spark(
+        stations.change_lines_table(spark, scratch)))
