@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import rides as R
+from rivulet.operators.ordered import previous_by_key
 from rivulet.operators.windows import bound_lateness, running_count, windowed
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import read_topic
@@ -300,3 +301,35 @@ def fare_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.sum(F.col("tip").cast("double")).alias("total_tip")])
     return out.select("paymentType", F.col("window_start").alias("day_start"), "fares",
                       "total_fare", "total_tip")
+
+
+# Gap between a driver's ride start and the end of the driver's previous ride.
+DRIVER_IDLE_GAPS_SQL = PARSED_RIDES_CTE + """
+, r AS (SELECT DISTINCT driverId, rideId, startTime, endTime FROM fin
+        WHERE driverId IS NOT NULL AND rideId IS NOT NULL AND startTime IS NOT NULL
+          AND endTime IS NOT NULL)
+, l AS (SELECT *, lag(rideId) OVER w AS previous_rideId, lag(endTime) OVER w AS previous_endTime
+        FROM r WINDOW w AS (PARTITION BY driverId ORDER BY startTime, rideId, endTime))
+SELECT driverId, rideId, startTime, previous_rideId, previous_endTime,
+       (epoch(startTime) - epoch(previous_endTime))::BIGINT AS gap_seconds
+FROM l WHERE previous_rideId IS NOT NULL
+"""
+
+
+def driver_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each finished in-box ride of a driver after the first, the seconds
+    between its start and the end of the driver's previous ride (negative
+    when rides overlap); repeated messages count once.
+
+    A driver with a large share of all rides is split over time buckets by
+    the lag operator, so no task holds that driver's whole history.
+    """
+    rides = finished_rides_in_box(spark, data_dir).filter(
+        F.col("driverId").isNotNull() & F.col("rideId").isNotNull()
+        & F.col("startTime").isNotNull() & F.col("endTime").isNotNull())
+    distinct = rides.select("driverId", "rideId", "startTime", "endTime").dropDuplicates()
+    marked = previous_by_key(distinct, ["driverId"], ["startTime", "rideId", "endTime"],
+                             ["rideId", "endTime"], prefix="previous_")
+    return marked.filter(F.col("previous_rideId").isNotNull()).select(
+        "driverId", "rideId", "startTime", "previous_rideId", "previous_endTime",
+        (F.unix_seconds("startTime") - F.unix_seconds("previous_endTime")).alias("gap_seconds"))
