@@ -240,3 +240,21 @@ def test_station_monitor_corrects_and_cancels_changes(spark, scratch):
     assert got == [(2, -1, "-1 addr (A)"), (3, 3, "+3 addr (A)"), (4, -2, "-2 addr (A)")]
     assert Counter(rows_of_spark(streamed)) == Counter(rows_of_spark(
         stations.change_lines_table(spark, scratch)))
+
+
+def test_station_monitor_resumes_with_state(spark, scratch):
+    folder = os.path.join(scratch, "station_msgs.parquet")
+    os.makedirs(folder)
+    ckpt, out = os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")
+    _station_file(folder, 0, [(0, 0, 5), (1, 10, 8), (2, 20, 5)])
+    _station_file(folder, 1, [(3, 5, 8)])
+    first = stations.station_stand_changes(spark, scratch, checkpoint=ckpt, output=out,
+                                           max_files_per_trigger=1)
+    assert sorted(r.offset for r in first.collect()) == [2, 3]
+    # Arrives while the stream is stopped; the restarted stream still knows
+    # the station's recent readings from its checkpointed state.
+    _station_file(folder, 2, [(4, 15, 6)])
+    resumed = stations.station_stand_changes(spark, scratch, checkpoint=ckpt, output=out,
+                                             max_files_per_trigger=1)
+    got = sorted((r.offset, r.delta) for r in resumed.collect())
+    assert got == [(2, -1), (3, 3), (4, -2)]
