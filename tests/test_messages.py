@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.operators import posts as T
 from rivulet.operators import rides as R

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.operators import lines as L
 from rivulet.plans.corpus import word_report

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from rivulet.operators import keyed as K
 from rivulet.operators import lines as L
 from rivulet.plans import keyed, lines as line_plans, posts, rides, stations
-from rivulet.streaming.runner import read_latest_batch
 from tests.compare import duck, rows_of_duck, rows_of_spark
 
 
