@@ -18,6 +18,7 @@ from rivulet.functions import columns as P
 from rivulet.functions.delimited import (FARE_FIELDS, RIDE_FIELDS, decode_payload,
                                          parse_delimited, with_reject_reason)
 from rivulet.operators.ordered import running_max_before
+from rivulet.operators.windows import last_window_start
 
 RIDE_COLUMNS = [f.name for f in RIDE_FIELDS]
 MATCH_COLUMNS = ["rideId_fares", "startTime", "totalFare", "tip", "rideId", "endTime",
@@ -94,6 +95,49 @@ def driver_totals(matches: DataFrame) -> DataFrame:
         F.sum(F.col("tip").cast("double")).alias("total_tip"))
 
 
+def reconcile(fares: DataFrame, rides: DataFrame, within: str = "2 hours",
+              period: str = "1 day") -> DataFrame:
+    """Per driver and period: fares and rides, each split into matched and unmatched.
+
+    A fare counts in the period of its start and is matched when some ride
+    satisfies the interval match; a ride counts in the period of its end and
+    is matched when some fare does.  Each side keeps its own driver id, and
+    repeated messages count as often as they arrive.  Rows without a time
+    fall in a NULL period.
+
+    Both existence checks are semi joins keyed on the ride id, which adaptive
+    execution can split when one id is hot; the four row sets are then summed
+    per (driver, period) with partial aggregation before the shuffle, so a
+    driver with a large share of the messages does not load one task.
+    """
+    f = fares.select(F.col("rideId").alias("rideId_fares"), "startTime",
+                     F.col("driverId").alias("driverId_fares"))
+    r = rides.select("rideId", "endTime", "driverId")
+    matched_fares = f.join(r, _match_condition(f, r, within), "left_semi")
+    matched_rides = r.join(f, _match_condition(f, r, within), "left_semi")
+    slots = ["fares", "matched_fares", "rides", "matched_rides"]
+
+    def tagged(df: DataFrame, driver: str, ts: str, slot: str) -> DataFrame:
+        return df.select(F.col(driver).alias("driverId"),
+                         last_window_start(F.col(ts), period).alias("period_start"),
+                         *[F.lit(1 if s == slot else 0).alias(s) for s in slots])
+
+    parts = [tagged(f, "driverId_fares", "startTime", "fares"),
+             tagged(matched_fares, "driverId_fares", "startTime", "matched_fares"),
+             tagged(r, "driverId", "endTime", "rides"),
+             tagged(matched_rides, "driverId", "endTime", "matched_rides")]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    sums = rows.groupBy("driverId", "period_start").agg(
+        *[F.sum(s).cast("long").alias(s) for s in slots])
+    return sums.select(
+        "driverId", "period_start", "fares", "matched_fares",
+        (F.col("fares") - F.col("matched_fares")).alias("unmatched_fares"),
+        "rides", "matched_rides",
+        (F.col("rides") - F.col("matched_rides")).alias("unmatched_rides"))
+
+
 def late_messages(rides: DataFrame, ts: str = "endTime",
                   arrival: Sequence[str] = ("timestamp", "partition", "offset"),
                   delay_seconds: int = 1800) -> DataFrame:

@@ -333,3 +333,36 @@ def driver_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.filter(F.col("previous_rideId").isNotNull()).select(
         "driverId", "rideId", "startTime", "previous_rideId", "previous_endTime",
         (F.unix_seconds("startTime") - F.unix_seconds("previous_endTime")).alias("gap_seconds"))
+
+
+# Fares and finished in-box rides per driver and UTC day, split into matched and unmatched.
+FARE_RECONCILIATION_SQL = PARSED_RIDES_CTE + """
+, f AS (SELECT driverId, startTime AS t,
+               EXISTS (SELECT 1 FROM fin r WHERE r.rideId = fares.rideId
+                       AND r.endTime > fares.startTime
+                       AND r.endTime <= fares.startTime + INTERVAL 2 HOURS) AS m
+        FROM fares)
+, r AS (SELECT driverId, endTime AS t,
+               EXISTS (SELECT 1 FROM fares x WHERE x.rideId = fin.rideId
+                       AND fin.endTime > x.startTime
+                       AND fin.endTime <= x.startTime + INTERVAL 2 HOURS) AS m
+        FROM fin)
+, u AS (SELECT driverId, t, 1 AS fa, m::INT AS mf, 0 AS ri, 0 AS mr FROM f
+        UNION ALL SELECT driverId, t, 0, 0, 1, m::INT FROM r)
+SELECT driverId, to_timestamp(floor(epoch(t) / 86400) * 86400) AS day_start,
+       sum(fa)::BIGINT AS fares, sum(mf)::BIGINT AS matched_fares,
+       (sum(fa) - sum(mf))::BIGINT AS unmatched_fares,
+       sum(ri)::BIGINT AS finished_rides, sum(mr)::BIGINT AS matched_rides,
+       (sum(ri) - sum(mr))::BIGINT AS unmatched_rides
+FROM u GROUP BY ALL
+"""
+
+
+def fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and UTC day, for billing checks: fares (by start day) and
+    finished in-box rides (by end day), each with how many found a partner
+    under the ride/fare interval match and how many did not."""
+    out = R.reconcile(parsed_fares(spark, data_dir), finished_rides_in_box(spark, data_dir))
+    return out.select("driverId", F.col("period_start").alias("day_start"), "fares",
+                      "matched_fares", "unmatched_fares",
+                      F.col("rides").alias("finished_rides"), "matched_rides", "unmatched_rides")

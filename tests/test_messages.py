@@ -76,6 +76,29 @@ def test_interval_join_bounds(spark):
     assert (totals.driverId, totals.matches, totals.total_fare) == (7, 3, 30.0)
 
 
+def test_reconcile_counts_each_side(spark):
+    # Ride 1 ends exactly two hours after its fare starts (matched), ride 2
+    # ends at the fare's start (not matched), ride 3 has two fares, one of
+    # them too early, and is repeated; ride 4 has no fare; fare 5 has no
+    # ride and a NULL start; fare 6 belongs to another driver and day.
+    rides = envelope(spark, [ride(1, "2026-03-02 11:00:00"), ride(2, "2026-03-02 09:00:00"),
+                             ride(3, "2026-03-02 10:00:00"), ride(3, "2026-03-02 10:00:00"),
+                             ride(4, "2026-03-02 23:59:59")])
+    fares = envelope(spark, ["1,100,7,2026-03-02 09:00:00,CARD,1,0,10",
+                             "2,100,7,2026-03-02 09:00:00,CARD,1,0,10",
+                             "3,100,7,2026-03-02 09:30:00,CARD,1,0,10",
+                             "3,100,7,2026-03-02 07:00:00,CARD,1,0,10",
+                             "5,100,7,,CARD,1,0,10",
+                             "6,100,8,2026-03-01 23:00:00,CASH,0,0,5"])
+    out = R.reconcile(R.parse_fares(fares), R.finished_in_box(R.parse_rides(rides)))
+    got = {(r.driverId, r.period_start): tuple(r)[2:] for r in out.collect()}
+    assert got == {
+        (7, dt.datetime(2026, 3, 2)): (4, 2, 2, 5, 3, 2),
+        (7, None): (1, 0, 1, 0, 0, 0),
+        (8, dt.datetime(2026, 3, 1)): (1, 0, 1, 0, 0, 0),
+    }
+
+
 def test_late_messages_use_arrival_order(spark):
     msgs = envelope(spark, [ride(1, "2026-03-02 10:00:00"), ride(2, "2026-03-02 11:00:00"),
                             ride(3, "2026-03-02 10:29:59"), ride(4, "2026-03-02 10:29:00"),
