@@ -62,6 +62,11 @@ def _joined(parts: list[np.ndarray], kind: type = np.uint64) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
+def _ordered(table: pa.Table, key: str, text: str) -> pa.Table:
+    """Rows in an order of their own: a shuffle may deliver them in another one each time."""
+    return table.sort_by([(key, "ascending"), (text, "ascending")])
+
+
 def _samples(texts: Texts, length: int) -> np.ndarray:
     return _joined([rank[np.unique(sample)] for rank, _, sample, _ in _windows(texts, length)])
 
@@ -85,7 +90,7 @@ def strip_repeated_bytes(df: DataFrame, key: str = "doc_id", text: str = "text",
         return exchange.packed_table(list(exchange.pack(_samples(Texts(table[text]), length), chunk, n, SAMPLE_BITS)))
 
     def send_pairs(chunk: int, table: pa.Table, counts: np.ndarray, note: np.ndarray | None) -> pa.Table:
-        texts = Texts(table[text])
+        texts = Texts(_ordered(table, key, text)[text])
         repeated = exchange.counts_of(_samples(texts, length), counts, SAMPLE_BITS) > 1
         ranks, open_, done = [], [], 0
         for rank, full, sample, _ in _windows(texts, length):
@@ -98,6 +103,7 @@ def strip_repeated_bytes(df: DataFrame, key: str = "doc_id", text: str = "text",
         return exchange.packed_table([*rows, exchange.note(chunk, np.packbits(_joined(open_, bool)))])
 
     def strip(chunk: int, table: pa.Table, counts: np.ndarray, note: np.ndarray | None) -> pa.Table:
+        table = _ordered(table, key, text)
         texts = Texts(table[text])
         open_ = np.unpackbits(note.astype(np.uint8)).astype(bool)
         ranks, places, done = [], [], 0
