@@ -9,6 +9,7 @@ Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,12 +20,15 @@ from rivulet.llm.words import documents
 from rivulet.sources.tables import read_table
 
 WINDOW = 10
+OVERLAP = "struct<n_words: long, spans: array<struct<start: long, end: long>>, items: array<string>>"
 # Most benchmark words in one automaton; a larger benchmark takes several passes.
 MAX_AUTOMATON_WORDS = 1_000_000
 
 _TO_WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else
                   c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
 
 def benchmark_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
@@ -173,8 +177,7 @@ def find_overlap(df: DataFrame, items: DataFrame, text: str = "text", item_id: s
     than ``MAX_AUTOMATON_WORDS`` words takes one pass for each such block.
     """
     spark = df.sparkSession
-    found = "n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-    df = df.drop(name).withColumn(name, F.lit(None).cast(f"struct<{found.replace(' long', ': long', 1).replace('spans ', 'spans: ').replace('items ', 'items: ')}>"))
+    df = df.drop(name).withColumn(name, F.lit(None).cast(OVERLAP))
     schema = df.schema
     for block in _item_blocks(items, item_id, item_text):
         automaton = spark.sparkContext.broadcast(SuffixAutomaton(block, window))
@@ -221,3 +224,40 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("overlap.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def remove_overlap(df: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW,
+                   max_coverage: float = 0.5) -> DataFrame:
+    """``df`` with benchmark passages cut out of its texts.
+
+    Texts of which more than ``max_coverage`` of the words lie in such
+    passages go altogether.  Texts without any, null ones included, stay as
+    they are.
+    """
+    found = find_overlap(df, items, text=text, window=window, name="_overlap")
+    hit = F.aggregate("_overlap.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    found = found.filter(hit <= max_coverage * F.col("_overlap.n_words"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text)
+            spans = batch.column(batch.schema.get_field_index("_overlap")).field("spans")
+            bodies = [without(body.as_py(), [(s["start"], s["end"]) for s in places.as_py()])
+                      for body, places in zip(batch.column(at), spans, strict=True)]
+            columns = batch.columns
+            columns[at] = pa.array(bodies, batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return found.mapInArrow(cut, found.schema).drop("_overlap")
+
+
+def without(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """``text`` without the words of each span and what lies between them."""
+    if not spans:
+        return text
+    words = [m.span() for m in _WORD.finditer(text)]
+    kept, upto = [], 0
+    for start, end in spans:
+        kept.append(text[upto:words[start][0]])
+        upto = words[end - 1][1]
+    return "".join([*kept, text[upto:]])

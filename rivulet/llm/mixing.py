@@ -140,6 +140,15 @@ def _pieces(placed: DataFrame, key: str, slots: DataFrame, laps: int, block_word
             .filter("words > 0"))
 
 
+def mixed(df: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``df`` as the mix takes them: once for each pass that takes a row's first word.
+
+    Options are those of ``mix``.  Keys are unique; texts without words are left out.
+    """
+    pieces, _ = mix(df, key=key, **options)
+    return df.join(pieces.filter("start = 0").select(key), key).select(df.columns)
+
+
 def mixed_document_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, repeats counted."""
     pieces, sized = mix(documents(spark, data_dir, "doc_id", "text", "source"))

@@ -33,7 +33,7 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("word_length", 1.5, 20.0),
-    Rule("symbol_ratio", None, 0.5),
+    Rule("symbol_ratio", None, 0.25),
     Rule("stop_word_ratio", 0.02, None),
     Rule("dup_line_ratio", None, 0.5),
 )
