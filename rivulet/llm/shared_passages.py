@@ -6,7 +6,7 @@ equally often form a path without branches, which is kept as one row: its
 hash, its place and its length.  Joining equal paths finds the first place of
 each.  A path is confirmed when it occurs as often as its edges; the others
 are taken apart and joined edge by edge, so the result does not depend on how
-documents were cut into paths.
+documents were cut into paths.  A loop that a text walks many times is one row.
 """
 
 from __future__ import annotations
@@ -44,19 +44,28 @@ def _paths(table: pa.Table, key: str, text: str, k: int, counts: np.ndarray) ->
     size = np.diff(np.append(first, len(edge)))
     rank = (np.arange(len(edge)) - np.repeat(first, size)).astype(np.uint64)
     path = np.add.reduceat(mix(edge + rank * np.uint64(BASE)), first) if len(edge) else edge
-    whole = pa.ListArray.from_arrays(pa.array(np.append(first, len(edge)), pa.int32()),
-                                     pa.array(edge.view(np.int64)))
+    if len(edge):
+        again = np.append(False, (path[1:] == path[:-1]) & (size[1:] == size[:-1]) & (text_of[first[1:]] == text_of[first[:-1]])
+                          & (at[first[1:]] == at[first[:-1]] + size[:-1]))
+        laps = np.diff(np.append(np.flatnonzero(~again), len(again)))
+        first, size, path = first[~again], size[~again], path[~again]
+    else:
+        laps = size
+    inside = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+    edges = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()),
+                                     pa.array(edge[inside].view(np.int64)))
     rows = table.select(["_chunk", key, "_text"]).take(pa.array(text_of[first]))
-    for name, column in (("start", at[first] - bounds[text_of[first]]), ("path", path.view(np.int64)),
-                         ("size", size), ("times", times[first].astype(np.int64))):
+    for name, column in (("start", at[first] - bounds[text_of[first]]), ("size", size), ("step", size),
+                         ("laps", laps), ("path", path.view(np.int64)), ("times", times[first].astype(np.int64))):
         rows = rows.append_column(name, pa.array(column, pa.int64()))
-    return rows.append_column("edges", whole)
+    return rows.append_column("edges", edges)
 
 
 def later_repeats(chunks: DataFrame, n_chunks: int, key: str, text: str, k: int = WINDOW) -> DataFrame:
-    """Places (``_chunk``, key, ``_text``, ``start``, ``size``) of edges that occur earlier, too.
+    """Places (``_chunk``, key, ``_text``, ``start``, ``size``, ``step``, ``laps``) of edges that occur earlier, too.
 
-    ``size`` neighbouring edges start at word ``start``.
+    ``size`` neighbouring edges start at word ``start`` and, for each further
+    lap of a loop, ``step`` words later.
     """
     def send(chunk: int, table: pa.Table) -> pa.Table:
         return exchange.packed_table(list(exchange.pack(_edges(table, text, k)[0], chunk, n_chunks, BITS)))
@@ -66,21 +75,28 @@ def later_repeats(chunks: DataFrame, n_chunks: int, key: str, text: str, k: int
 
     kind = dict(chunks.dtypes)[key]
     counted = exchange.count_keys(exchange.per_chunk(chunks, send, exchange.PACKED))
-    paths = exchange.with_counts(chunks, counted, find, f"_chunk long, `{key}` {kind}, _text long, "
-                                 "start long, path long, size long, times long, edges array<long>")
+    paths = exchange.with_counts(
+        chunks, counted, find, f"_chunk long, `{key}` {kind}, _text long, start long, size long, step long, "
+        "laps long, path long, times long, edges array<long>")
     place = F.struct(key, "_text", "start")
-    where = ["_chunk", key, "_text", "start", "size"]
 
-    def later(rows: DataFrame, name: str, confirmed: bool) -> DataFrame:
-        found = rows.groupBy(name).agg(F.count("*").alias("_n"), F.min(place).alias("_first"))
-        return rows.join(found, name).filter(
-            ~place.eqNullSafe(F.col("_first")) if confirmed else F.lit(True))
-
-    judged = later(paths, "path", False)
-    whole = judged.filter((F.col("_n") == F.col("times")) & ~place.eqNullSafe(F.col("_first")))
-    apart = (judged.filter("_n != times").select(*where[:3], "start", F.posexplode("edges").alias("_i", "edge"))
+    def judged(rows: DataFrame, name: str) -> DataFrame:
+        found = rows.groupBy(name).agg(F.sum("laps").alias("_n"), F.min(place).alias("_first"))
+        return rows.join(found, name)
+
+    def later(rows: DataFrame) -> DataFrame:
+        """All laps, but for the first lap at the first place."""
+        first = place.eqNullSafe(F.col("_first")).cast("long")
+        return (rows.withColumn("_skip", first)
+                .select("_chunk", key, "_text", (F.col("start") + F.col("_skip") * F.col("step")).alias("start"),
+                        "size", "step", (F.col("laps") - F.col("_skip")).alias("laps"))
+                .filter("laps > 0"))
+
+    known = judged(paths, "path")
+    apart = (known.filter("_n != times")
+             .select("_chunk", key, "_text", "start", "step", "laps", F.posexplode("edges").alias("_i", "edge"))
              .withColumn("start", F.col("start") + F.col("_i")).withColumn("size", F.lit(1).cast("long")).drop("_i"))
-    return whole.select(*where).unionAll(later(apart, "edge", True).select(*where))
+    return later(known.filter("_n = times")).unionAll(later(judged(apart, "edge")))
 
 
 def strip_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", k: int = WINDOW) -> DataFrame:
@@ -95,9 +111,13 @@ def strip_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", k: int
 
     def strip(table: pa.Table, spans: pa.Table) -> pa.Table:
         places: dict = {}
-        for doc, body, start, size in zip(*(spans[c].to_pylist() for c in (key, "_text", "start", "size")),
-                                          strict=True):
-            places.setdefault((doc, body), []).append((start, start + size + k - 1))
+        columns = (spans[c].to_pylist() for c in (key, "_text", "start", "size", "step", "laps"))
+        for doc, name, start, size, step, laps in zip(*columns, strict=True):
+            found = places.setdefault((doc, name), [])
+            if step < size + k:
+                found.append((start, start + step * (laps - 1) + size + k - 1))
+            else:
+                found += [(at, at + size + k - 1) for at in range(start, start + step * laps, step)]
         total, removed, kept = [], [], []
         for doc, name, body in zip(table[key].to_pylist(), table["_text"].to_pylist(), table[text], strict=True):
             words = (body.as_py() or "").encode().split()
