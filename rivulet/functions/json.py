@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import compute_once
@@ -19,9 +19,29 @@ from rivulet.functions.columns import compute_once
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
+# Largest text that a VARIANT can hold, in bytes.
+_MOST_BYTES = 128 * 1024 * 1024
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json(text: Column) -> Column:
-    """VARIANT of the text, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, or NULL when it is not valid JSON.
+
+    The parser stops after the first value, so the text is parsed inside an
+    array that ends with a hash of it: anything after the value shifts or
+    breaks that end.  A text too large for a VARIANT raises an error, as it
+    cannot be told from invalid JSON otherwise.
+    """
+    mark = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = F.element_at(F.transform(F.array(whole), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == mark, F.variant_get(v, "$[0]", "variant"))), 1)
+    return F.when(F.octet_length(text) > _MOST_BYTES - 64,
+                  F.raise_error(F.lit("JSON text exceeds 128 MiB")).cast("variant")).otherwise(parsed)
 
 
 def parse_objects(df: DataFrame, text: Column, keep: Sequence[str], out: str = "_v") -> DataFrame:
@@ -33,6 +53,7 @@ def parse_objects(df: DataFrame, text: Column, keep: Sequence[str], out: str = "
     character is ``{`` is an object, which avoids describing the whole
     value to learn its kind.
     """
+    accept_repeated_keys(df.sparkSession)
     parsed = compute_once(df.select(*keep, text.alias("_text")), [*keep, "_text"],
                           {out: parse_json(F.col("_text"))})
     return parsed.filter(F.col(out).isNotNull() & F.col("_text").rlike(_OBJECT_START)).drop("_text")

@@ -1,6 +1,6 @@
 """Run one query as its own submitted job.
 
-    spark-submit --py-files rivulet.zip -m rivulet.jobs QUERY \\
+    spark-submit --py-files rivulet.zip rivulet/jobs.py QUERY \\
         --input DATA_DIR --output OUT [--checkpoint DIR] [--param name=value ...]
 
 or ``python -m rivulet.jobs ...`` with pyspark installed.  ``--input`` is
@@ -114,11 +114,13 @@ def main(argv: list[str] | None = None) -> None:
     if not args.input:
         raise SystemExit("--input is required")
     if "checkpoint" in accepted:
-        kwargs.update(checkpoint=args.checkpoint, output=f"{args.output.rstrip('/')}/stream")
+        kwargs["checkpoint"] = args.checkpoint
+    if "checkpoint" in accepted and "output" in accepted:
+        kwargs["output"] = f"{args.output.rstrip('/')}/stream"
     if "bootstrap_servers" in accepted and args.bootstrap_servers:
         kwargs["bootstrap_servers"] = args.bootstrap_servers
     if args.query == "keyed_table_upsert_stream":
-        kwargs = {"table_root": args.output, "checkpoint": args.checkpoint}
+        kwargs["table_root"] = args.output
     result = fn(spark, args.input, **kwargs)
 
     if args.query in _PUBLISHERS:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators.keyed import upsert_by_key
-from rivulet.session import run_folder
 from rivulet.sources.tables import read_table, stream_table
+from rivulet.streaming.runner import stream_folders
 from rivulet.streaming.upsert import upsert_stream
 
 KEY = ["uuid"]
@@ -41,8 +41,5 @@ def keyed_table_upsert_stream(spark: SparkSession, data_dir: str, table_root: st
     base = read_table(spark, data_dir, "kv_base", COLUMNS)
     writes = stream_table(spark, data_dir, "kv_writes",
                           max_files_per_trigger=max_files_per_trigger).select(*COLUMNS)
-    if table_root is None or checkpoint is None:
-        run = run_folder(spark, "keyed_table_upsert_stream")
-        table_root = table_root or f"{run}/table"
-        checkpoint = checkpoint or f"{run}/checkpoint"
+    checkpoint, table_root = stream_folders(spark, "keyed_table_upsert_stream", checkpoint, table_root)
     return upsert_stream(spark, base, writes, table_root, checkpoint, KEY, ORDER)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, LongType, StringType,
                                StructField, StructType)
@@ -31,85 +32,84 @@ _BUFFER = StructType([
 
 
 def _changes(rows: list[tuple]) -> dict:
-    """(part, off) -> (ts, value, label, delta) for every reading that differs
-    from its predecessor in ``rows`` (sorted)."""
+    """(part, off) -> (ts, value, label, delta, last) for the first of ``rows``
+    (sorted), with the value of the last one and no delta, and for every
+    reading that differs from its predecessor."""
     out = {}
+    if rows:
+        ts, part, off, value, label = rows[0]
+        out[(part, off)] = (ts, value, label, None, rows[-1][3])
     for prev, cur in zip(rows, rows[1:]):
         if cur[3] != prev[3]:
-            out[(cur[1], cur[2])] = (cur[0], cur[3], cur[4], cur[3] - prev[3])
+            out[(cur[1], cur[2])] = (cur[0], cur[3], cur[4], cur[3] - prev[3], None)
     return out
 
 
 def _change_fn(key_names: Sequence[str]):
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        old: list[tuple] = []
-        if state.exists:
-            ts, part, off, value, label = state.get
-            old = list(zip(ts, part, off, value, label))
-        seen = {(r[0], r[1], r[2]) for r in old}
-        anchor = old[0][:3] if old else None
+        old: list[tuple] = list(zip(*state.get)) if state.exists else []
+        seen = {r[:3] for r in old}
         fresh = []
         for pdf in batches:
             for r in zip(pdf["_ts"], pdf["_part"], pdf["_off"], pdf["_value"], pdf["_label"]):
-                row = (int(r[0]), int(r[1]), int(r[2]), int(r[3]),
-                       None if r[4] is None or (isinstance(r[4], float) and pd.isna(r[4]))
-                       else r[4])
-                ident = row[:3]
-                if ident in seen or (anchor is not None and ident < anchor):
-                    continue  # a re-read copy, or older than the lateness horizon
-                seen.add(ident)
-                fresh.append(row)
-        merged = sorted(old + fresh)
-        before, after = _changes(sorted(old)), _changes(merged)
-        out = []
-        for pos, (ts, value, label, delta) in after.items():
-            if before.get(pos) != (ts, value, label, delta):
-                out.append((*key, ts, pos[0], pos[1], label, value, delta, False))
-        for pos, (ts, value, label, delta) in before.items():
-            if pos not in after:
-                out.append((*key, ts, pos[0], pos[1], label, value, delta, True))
-        # Keep the last reading at or before the watermark as the anchor,
-        # and every later reading (a late arrival may still land among them).
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        keep_from = 0
-        for i, row in enumerate(merged):
-            if row[0] <= watermark_us:
-                keep_from = i
-        kept = merged[keep_from:]
-        state.update(([r[0] for r in kept], [r[1] for r in kept], [r[2] for r in kept],
-                      [r[3] for r in kept], [r[4] for r in kept]))
-        columns = [*key_names, "_ts", "_part", "_off", "_label", "_value", "delta", "deleted"]
-        yield pd.DataFrame(out, columns=columns)
+                row = (*map(int, r[:4]), r[4] if isinstance(r[4], str) else None)
+                if row[:3] not in seen:  # else a re-read copy
+                    seen.add(row[:3])
+                    fresh.append(row)
+        merged = sorted(old + fresh, key=lambda r: r[:3])
+        before, after = _changes(old), _changes(merged)
+        out = [(*key, ts, *pos, label, value, delta, last, False)
+               for pos, (ts, value, label, delta, last) in after.items()
+               if before.get(pos) != (ts, value, label, delta, last)]
+        out += [(*key, ts, *pos, label, value, delta, last, True)
+                for pos, (ts, value, label, delta, last) in before.items() if pos not in after]
+        state.update(tuple(list(c) for c in zip(*merged)))
+        columns = [*key_names, "_ts", "_part", "_off", "_label", "_value", "delta", "last", "deleted"]
+        yield pd.DataFrame(out, columns=columns).astype({"delta": "Int64", "last": "Int64"})
     return fn
 
 
 def stream_value_changes(stream: DataFrame, keys: Sequence[str], value: str, ts: str,
-                         part: str, off: str, label: str, lateness: str = "1 hour") -> DataFrame:
+                         part: str, off: str, label: str, bucket_seconds: int = 21_600) -> DataFrame:
     """Changes of ``value`` per key in ``(ts, part, off)`` order, as a changelog.
 
-    Each output row is keyed by ``(part, off)``.  A reading that arrives
-    late (up to ``lateness`` behind the event-time watermark) is placed in
-    order: its own change is emitted and the change of the reading after
-    it is re-emitted with the corrected delta, or marked ``deleted`` when
-    the correction cancels it.  The newest row per ``(part, off)`` without
-    the deleted mark is therefore always the exact table of changes.
+    A key's readings are split by time, so that a hot key has many state
+    owners; each keeps the readings of one stretch of ``bucket_seconds``.
+    Output rows are keyed by ``(part, off)``: a reading that differs from the
+    one before it in its stretch carries ``delta``; the first reading of a
+    stretch carries the stretch's ``last`` value instead.  A late reading,
+    however late, re-emits the rows it alters, ``deleted`` where they no
+    longer hold.  :func:`joined_changes` turns the newest rows into the exact
+    table of changes.
     """
     ship_package(stream.sparkSession)
-    key_fields = [f for f in stream.schema.fields if f.name in keys]
+    key_fields = [f for k in keys for f in stream.schema.fields if f.name == k]
     out_schema = StructType(key_fields + [
+        StructField("_cut", LongType()),
         StructField("_ts", LongType()), StructField("_part", LongType()),
         StructField("_off", LongType()), StructField("_label", StringType()),
         StructField("_value", LongType()), StructField("delta", LongType()),
-        StructField("deleted", BooleanType())])
-    prepared = stream.withWatermark(ts, lateness).selectExpr(
+        StructField("last", LongType()), StructField("deleted", BooleanType())])
+    prepared = stream.selectExpr(
         *keys, f"unix_micros({ts}) AS _ts", f"CAST({part} AS BIGINT) AS _part",
         f"CAST({off} AS BIGINT) AS _off", f"CAST({value} AS BIGINT) AS _value",
-        f"{label} AS _label", f"{ts}")
-    changes = prepared.groupBy(*keys).applyInPandasWithState(
-        _change_fn(list(keys)), out_schema, _BUFFER, "append", GroupStateTimeout.NoTimeout)
+        f"{label} AS _label", f"floor(unix_micros({ts}) / {bucket_seconds * 1_000_000}) AS _cut")
+    changes = prepared.groupBy(*keys, "_cut").applyInPandasWithState(
+        _change_fn([*keys, "_cut"]), out_schema, _BUFFER, "append", GroupStateTimeout.NoTimeout)
     return changes.selectExpr(
         *keys, "timestamp_micros(_ts) AS timestamp", f"CAST(_part AS INT) AS {part}",
-        f"_off AS {off}", f"_label AS {label}", f"_value AS {value}", "delta", "deleted")
+        f"_off AS {off}", f"_label AS {label}", f"_value AS {value}", "delta", "last", "deleted")
+
+
+def joined_changes(rows: DataFrame, keys: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
+    """All changes, from the newest rows of :func:`stream_value_changes`.
+
+    The first reading of each stretch is compared with the last value of the
+    key's stretch before; a key has one such row per stretch of time.
+    """
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy(*order))
+    first = rows.filter("delta IS NULL").withColumn("delta", F.col(value) - before)
+    return rows.filter("delta IS NOT NULL").unionByName(first.filter("delta <> 0")).drop("last")
 
 
 # ---------------------------------------------------------------------------
@@ -134,11 +134,12 @@ def update_state_by_key(stream: DataFrame, keys: Sequence[str], value: str,
     def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
         values = []
         for pdf in batches:
-            values.extend(pdf[value].tolist())
+            values.extend(row["value"] for row in pdf["_boxed"])
         previous = state.get[0] if state.exists else None
         new = fn(values, previous)
         state.update((new,))
         yield pd.DataFrame([(*key, new)], columns=[*keys, out])
 
-    return stream.select(*keys, value).groupBy(*keys).applyInPandasWithState(
+    # Inside a struct, integers stay exact beside NULLs.
+    return stream.select(*keys, F.struct(F.col(value).alias("value")).alias("_boxed")).groupBy(*keys).applyInPandasWithState(
         apply, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
