@@ -69,19 +69,30 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return (words % np.uint64(BUCKETS)).astype(np.int64), about, words, bounds
 
 
-def _context_vectors(texts: Texts) -> np.ndarray:
-    ids, about, _, _ = _terms(texts)
+def _parts(column: pa.Array) -> Iterator[Texts]:
+    """The column in parts of about a megabyte, as every word takes many numbers."""
+    for first, last in Texts(column).slabs():
+        yield Texts(column.slice(first, last - first))
+
+
+def _context_vectors(column: pa.Array) -> np.ndarray:
     vectors = np.zeros((BUCKETS, SIZE), np.float32)
-    np.add.at(vectors, ids, about)
-    for back in range(1, NEAR + 1):
-        np.add.at(vectors, ids[back:], INDEX[ids[:-back]])
-        np.add.at(vectors, ids[:-back], INDEX[ids[back:]])
+    for texts in _parts(column):
+        ids, about, _, _ = _terms(texts)
+        np.add.at(vectors, ids, about)
+        for back in range(1, NEAR + 1):
+            np.add.at(vectors, ids[back:], INDEX[ids[:-back]])
+            np.add.at(vectors, ids[:-back], INDEX[ids[back:]])
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.maximum(length, 1)
 
 
-def pooled(texts: Texts, vectors: np.ndarray) -> np.ndarray:
+def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Mean context vector and mean shape and repeat vector of each text; zeros without words."""
+    return np.concatenate([np.zeros((0, 2 * SIZE), np.float32), *(_pool(t, vectors) for t in _parts(column))])
+
+
+def _pool(texts: Texts, vectors: np.ndarray) -> np.ndarray:
     ids, about, _, bounds = _terms(texts)
     out = np.zeros((len(texts), 2 * SIZE), np.float32)
     some = np.flatnonzero(np.diff(bounds))
@@ -125,7 +136,7 @@ def _train(x: np.ndarray, y: np.ndarray, steps: int = 1500, rate: float = 0.01,
 
 def fit(texts: Sequence[str], labels: Sequence[int]) -> Model:
     """Fits vectors, network and temperature; without texts, every score is one half."""
-    column, y = Texts(pa.array(texts, pa.string())), np.array(labels, float)
+    column, y = pa.array(texts, pa.string()), np.array(labels, float)
     vectors = _context_vectors(column)
     x = pooled(column, vectors).astype(float)
     mean, spread = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(2 * SIZE), np.ones(2 * SIZE))
@@ -153,13 +164,9 @@ def score(df: DataFrame, model: Model, text: str = "text", name: str = "score")
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            bodies, out = Texts(batch.column(batch.schema.get_field_index(text))), []
-            for first, last in bodies.slabs():
-                part = Texts(batch.column(batch.schema.get_field_index(text)).slice(first, last - first))
-                x = (pooled(part, m.words) - m.mean) / m.spread
-                out.append(_chance(_forward(m.layers, x)[1] / m.temperature))
+            x = (pooled(batch.column(batch.schema.get_field_index(text)), m.words) - m.mean) / m.spread
             columns = batch.columns
-            columns[-1] = pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
+            columns[-1] = pa.array(_chance(_forward(m.layers, x)[1] / m.temperature), pa.float64())
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
     return df.mapInArrow(scored, df.schema)
