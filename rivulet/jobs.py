@@ -48,7 +48,7 @@ JOBS = {
         rides.driver_hourly_finished_rides, rides.late_ride_messages,
         rides.finished_rides_per_driver, rides.ride_fare_match_stream,
         rides.ride_duration_profile, rides.fare_payment_mix, stations.station_status_changes,
-        rides.driver_idle_gaps, rides.fare_reconciliation, posts.hashtag_first_seen,
+        rides.driver_idle_gaps, rides.driver_tip_rate, rides.fare_reconciliation, posts.hashtag_first_seen,
         posts.parsed_posts, posts.top_hashtags_per_minute, posts.tracked_post_capture,
         posts.hashtag_minute_trends,
         stations.parsed_station_readings, stations.station_stand_deltas,

@@ -87,9 +87,8 @@ def dense_token_counts(lines: DataFrame, needle: str = "ERROR", size: str = SIZE
     hits = tokens(lines, ts=ts).filter(F.col("word").contains(needle))
     sparse = windowed(hits, ts, size, slide, by=["word"])
     firsts = hits.groupBy("word").agg(_first_window_start(F.min(ts), size, slide).alias("first"))
-    # A global aggregate: exactly one row, safe to broadcast.
     last = lines.agg(last_window_start(F.max(ts), slide).alias("last"))
-    spans = firsts.join(F.broadcast(last), how="inner", on=F.lit(True))
+    spans = firsts.withColumn("last", last.scalar())
     grid = expand_series(spans, "first", "last", slide, "window_start", keep=["word"])
     filled = grid.join(sparse, ["word", "window_start"], "left")
     return filled.select(

@@ -121,9 +121,7 @@ def top_words_all_books(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     counts = C.word_counts(lines, by=())
     top = C.top_words(counts, k, by=())
     grand = counts.agg(F.sum("count").alias("_all"))
-    # ``grand`` is a global aggregate: exactly one row, safe to broadcast.
-    joined = top.join(F.broadcast(grand), how="inner", on=F.lit(True))
-    return joined.select(F.col("rank").cast("int").alias("rank"), "word", "count",
+    return top.withColumn("_all", grand.scalar()).select(F.col("rank").cast("int").alias("rank"), "word", "count",
                          (F.col("count") / F.col("_all")).alias("probability"))
 
 

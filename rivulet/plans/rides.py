@@ -86,6 +86,15 @@ SELECT driverId, count(*)::BIGINT AS matches, sum(totalFare::DOUBLE) AS total_fa
        sum(tip::DOUBLE) AS total_tip FROM matches GROUP BY driverId
 """
 
+# Tips as a share of matched fares per driver and UTC day of the fare's start, repeats once.
+DRIVER_TIP_RATE_SQL = PARSED_RIDES_CTE + """
+, once AS (SELECT DISTINCT * FROM matches WHERE tip IS NOT NULL AND totalFare IS NOT NULL)
+SELECT driverId, startTime::DATE AS day, count(*)::BIGINT AS fares, sum(totalFare::DOUBLE) AS total_fare,
+       sum(tip::DOUBLE) AS total_tip,
+       sum(tip::DOUBLE) / nullif(sum(totalFare::DOUBLE), 0) AS tip_rate
+FROM once GROUP BY driverId, startTime::DATE
+"""
+
 # Running count of finished in-box rides per driver.
 FINISHED_RIDES_PER_DRIVER_SQL = PARSED_RIDES_CTE + """
 SELECT driverId, count(*)::BIGINT AS count FROM fin GROUP BY driverId
@@ -202,6 +211,20 @@ def driver_fare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.driver_totals(ride_fare_matches(spark, data_dir))
 
 
+def driver_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and UTC day of the fare's start: matched fares, their sums and the share of tips.
+
+    Equal matches, which come from messages read or sent again, count once;
+    matches without a tip or a total are left out of both sums.
+    """
+    matches = ride_fare_matches(spark, data_dir).filter("tip IS NOT NULL AND totalFare IS NOT NULL").distinct()
+    day = F.date_trunc("day", "startTime").cast("date").alias("day")
+    total, tip = F.sum(F.col("totalFare").cast("double")), F.sum(F.col("tip").cast("double"))
+    return matches.groupBy("driverId", day).agg(
+        F.count("*").alias("fares"), total.alias("total_fare"), tip.alias("total_tip"),
+        F.try_divide(tip, total).alias("tip_rate"))
+
+
 def driver_hourly_finished_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished in-box rides per driver per clock hour of ride end."""
     rides = finished_rides_in_box(spark, data_dir).filter(F.col("endTime").isNotNull())

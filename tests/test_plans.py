@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, pushed filters, no Cartesian products."""
 
-from rivulet.plans import corpus, digits, rides, stations
+from rivulet.plans import corpus, digits, lines, rides, stations
 
 
 def plan(df) -> str:
@@ -21,7 +21,8 @@ def test_joins_are_keyed(spark, sf0001):
     for df in [rides.ride_fare_matches(spark, sf0001),
                rides.unmatched_finished_rides(spark, sf0001),
                stations.station_stand_deltas(spark, sf0001),
-               corpus.corpus_word_report(spark, sf0001)]:
+               corpus.corpus_word_report(spark, sf0001), corpus.top_words_all_books(spark, sf0001),
+               lines.sliding_error_token_counts_dense(spark, sf0001)]:
         text = plan(df)
         assert "CartesianProduct" not in text
         assert "BroadcastNestedLoopJoin" not in text
