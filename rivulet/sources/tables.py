@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from rivulet.sources import fs
 
 
+# Most new files in one micro-batch, so that a long backlog is read in steps.
+FILES_PER_TRIGGER = 64
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir`` (``<dir>/<name>.parquet``)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -31,13 +35,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     A table stored as a folder of part files streams from that folder.  A
     table stored as one file streams from its parent folder restricted to
     that file name (file streams need a folder to watch), so files landed
-    there later under the same name pattern are picked up too.
+    there later under the same name pattern are picked up too.  A micro-batch
+    takes ``FILES_PER_TRIGGER`` files unless ``max_files_per_trigger`` is given.
     """
     path = table_path(data_dir, name)
     schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -14,6 +14,7 @@ from rivulet.functions import json as J
 from rivulet.operators import custom as C
 from rivulet.operators import stations as S
 from rivulet.plans import custom, keyed, lines, posts, rides, stations
+from rivulet.sources import tables
 
 STREAMS = [
     (lines.running_word_counts, "output"), (lines.sliding_line_counts, "output"),
@@ -34,6 +35,14 @@ def test_second_call_is_complete(spark, sf0001, tmp_path, query, out):
         want = first
 
 
+def test_backlog_is_read_in_steps(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_PER_TRIGGER", 1)
+    tables.read_table(spark, sf0001, "socket_lines").repartition(3).write.parquet(f"{tmp_path}/socket_lines.parquet")
+    counted = lines.running_word_counts(spark, str(tmp_path), output=str(tmp_path / "out"))
+    assert sum(p.startswith("batch_id=") for p in os.listdir(tmp_path / "out")) >= 3
+    assert Counter(map(tuple, counted.collect())) == Counter(map(tuple, lines.running_word_counts(spark, sf0001).collect()))
+
+
 def test_very_late_reading(spark, tmp_path):
     # Made-up readings of one station: minute and free stands, one file per batch.
     start = dt.datetime(2026, 3, 2)
