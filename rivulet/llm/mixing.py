@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.running import bucket_count, total_before
@@ -68,8 +68,7 @@ def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
     source = F.least(F.size(F.filter(F.lit(ends), lambda e: e <= F.col("_x"))), F.lit(last))
     quota = F.lit([int(n) for n in blocks])
     drawn = (spark.range(slots).withColumn("_x", point).withColumn("_s", source)
-             .select(F.col("id").alias("slot"), "_s",
-                     F.pmod("id", F.lit(1)).alias("_cut")))
+             .select(F.col("id").alias("slot"), "_s"))
     buckets = bucket_count(slots)
     drawn = drawn.withColumn("_cut", F.floor(F.col("slot") * buckets / slots))
     ranked = cut_lineage(total_before(drawn, "_s", "_cut", ["slot"], F.lit(1), "block").drop("_cut"))
