@@ -18,6 +18,8 @@ Special forms:
 * ``tracked_post_capture`` and ``station_snapshot_landing`` publish their
   messages to ``--publish-topic`` (with ``--bootstrap-servers``) or to the
   ``--output`` folder as ``key, value`` messages;
+* ``trip_ledger`` writes the ride messages that belong to no trip to
+  ``<output>-unusable``, or to the folder named by ``--param unusable=``;
 * ``keyed_table_upsert`` writes the merged table as a new version
   ``<output>/version=<n>`` and never writes inside its input.
 """
@@ -28,7 +30,7 @@ import argparse
 import inspect
 import sys
 
-from rivulet.plans import corpus, custom, digits, keyed, lines, posts, rides, stations
+from rivulet.plans import corpus, custom, digits, keyed, lines, posts, rides, stations, trips
 from rivulet.session import build_session
 from rivulet.sources.sinks import publish, write_new_version
 from rivulet.sources.text import read_text
@@ -48,7 +50,9 @@ JOBS = {
         rides.driver_hourly_finished_rides, rides.late_ride_messages,
         rides.finished_rides_per_driver, rides.ride_fare_match_stream,
         rides.ride_duration_profile, rides.fare_payment_mix, stations.station_status_changes,
-        rides.driver_idle_gaps, rides.driver_tip_rate, rides.fare_reconciliation, posts.hashtag_first_seen,
+        trips.trip_ledger, trips.ride_demand_map, stations.station_full_spells,
+        stations.station_occupancy_hours, keyed.keyed_table_history, corpus.book_key_terms,
+        posts.hashtag_companions, rides.driver_idle_gaps, rides.driver_tip_rate, rides.fare_reconciliation, posts.hashtag_first_seen,
         posts.parsed_posts, posts.top_hashtags_per_minute, posts.tracked_post_capture,
         posts.hashtag_minute_trends,
         stations.parsed_station_readings, stations.station_stand_deltas,
@@ -119,6 +123,8 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["output"] = f"{args.output.rstrip('/')}/stream"
     if "bootstrap_servers" in accepted and args.bootstrap_servers:
         kwargs["bootstrap_servers"] = args.bootstrap_servers
+    if args.query == "trip_ledger":
+        kwargs.setdefault("unusable", f"{args.output.rstrip('/')}-unusable")
     if args.query == "keyed_table_upsert_stream":
         kwargs["table_root"] = args.output
     result = fn(spark, args.input, **kwargs)

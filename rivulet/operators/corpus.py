@@ -157,3 +157,20 @@ def word_totals(counts: DataFrame, by: str | Sequence[str] = ("book",)) -> DataF
     """
     return counts.groupBy(*_by(by)).agg(F.sum("count").cast("long").alias("token_total"),
                                         F.count(F.lit(1)).alias("vocabulary"))
+
+
+def key_terms(counts: DataFrame, totals: DataFrame, k: int = 10, by: str = "book") -> DataFrame:
+    """The ``k`` words per corpus with the highest ``score``: the word's probability there
+    times the logarithm of all corpora over those that hold it, rounded to 12 places.
+
+    Words found in every corpus are left out; ties go by word ascending.
+    """
+    probabilities = word_probabilities(counts, totals, by)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    corpora = totals.agg(F.count(F.lit(1)).alias("n")).scalar()
+    rare = probabilities.join(spread, "word").withColumn("_n", corpora).filter("books < _n")
+    scored = rare.withColumn("score", F.round(
+        F.col("probability") * F.log(F.col("_n") / F.col("books")), 12))
+    w = Window.partitionBy(by).orderBy(F.col("score").desc(), F.col("word").asc())
+    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        by, "rank", "word", "count", "books", "score")

@@ -147,3 +147,23 @@ def corpus_pair_comparison(spark: SparkSession, data_dir: str, book_a: str | Non
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct words per book from mergeable sketches."""
     return C.approx_vocabulary(book_lines(spark, data_dir).select("book", "line"), rsd=rsd)
+
+
+# Ten words per book with the greatest frequency there times rarity among the books.
+BOOK_KEY_TERMS_SQL = TOKENS_SQL + """
+, counts AS (SELECT book, word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY book, word)
+, spread AS (SELECT *, count(*) OVER (PARTITION BY word) AS books,
+                    count / sum(count) OVER (PARTITION BY book) AS probability FROM counts)
+, n AS (SELECT count(DISTINCT book) AS n FROM counts)
+, scored AS (SELECT book, word, count, books, round(probability * ln(n / books), 12) AS score
+             FROM spread, n WHERE books < n)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY book ORDER BY score DESC, word) AS rank FROM scored)
+SELECT book, rank::INTEGER AS rank, word, count::BIGINT AS count, books::BIGINT AS books, score
+FROM ranked WHERE rank <= 10
+"""
+
+
+def book_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart: frequent in it, rare in the others."""
+    counts = C.word_counts(book_lines(spark, data_dir).select("book", "line"))
+    return C.key_terms(counts, C.word_totals(counts), k)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators.keyed import upsert_by_key
+from rivulet.operators.ordered import number_by_key
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.runner import stream_folders
 from rivulet.streaming.upsert import upsert_stream
@@ -43,3 +45,28 @@ def keyed_table_upsert_stream(spark: SparkSession, data_dir: str, table_root: st
                           max_files_per_trigger=max_files_per_trigger).select(*COLUMNS)
     checkpoint, table_root = stream_folders(spark, "keyed_table_upsert_stream", checkpoint, table_root)
     return upsert_stream(spark, base, writes, table_root, checkpoint, KEY, ORDER)
+
+
+# Every version of every key, numbered in write order, with the time its successor was written.
+KEYED_TABLE_HISTORY_SQL = """
+WITH versions AS (
+  SELECT uuid, "user", title, written_at, write_id, 0 AS src FROM kv_base
+  UNION ALL
+  SELECT DISTINCT ON (write_id) uuid, "user", title, written_at, write_id, 1 AS src FROM kv_writes)
+SELECT uuid, row_number() OVER w AS version, "user", title, written_at, write_id,
+       lead(written_at) OVER w AS replaced_at
+FROM versions WINDOW w AS (PARTITION BY uuid ORDER BY written_at, write_id, src)
+"""
+
+
+def keyed_table_history(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Every version of every key with the time it held, for audits and looking back.
+
+    The table as it stood at a time ``t`` is the rows with ``written_at <= t``
+    whose ``replaced_at`` is later than ``t`` or NULL.
+    """
+    base = read_table(spark, data_dir, "kv_base", COLUMNS).withColumn("_source", F.lit(0))
+    writes = read_table(spark, data_dir, "kv_writes", COLUMNS).dropDuplicates(["write_id"])
+    versions = base.unionByName(writes.withColumn("_source", F.lit(1)))
+    numbered = number_by_key(versions, KEY, [*ORDER, "_source"], "version", "replaced_at", bucket_seconds)
+    return numbered.select("uuid", "version", "user", "title", "written_at", "write_id", "replaced_at")

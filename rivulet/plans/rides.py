@@ -218,7 +218,7 @@ def driver_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     matches without a tip or a total are left out of both sums.
     """
     matches = ride_fare_matches(spark, data_dir).filter("tip IS NOT NULL AND totalFare IS NOT NULL").distinct()
-    day = F.date_trunc("day", "startTime").cast("date").alias("day")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("startTime") / 86400).cast("int")).alias("day")
     total, tip = F.sum(F.col("totalFare").cast("double")), F.sum(F.col("tip").cast("double"))
     return matches.groupBy("driverId", day).agg(
         F.count("*").alias("fares"), total.alias("total_fare"), tip.alias("total_tip"),

@@ -100,3 +100,25 @@ def test_hot_driver_and_ride_reconcile_exactly(spark):
     assert got == want
     assert sum(c[1] for c in want.values()) > 0 and sum(c[3] for c in want.values()) > 0
     assert "BroadcastHashJoin" not in plan
+
+
+def test_hot_key_runs_join_across_buckets(spark):
+    rows = _rows(6000)
+    df = spark.createDataFrame(rows + rows[:500], "k string, ts timestamp, p int, o long, v long")
+    pdf = pd.DataFrame(rows, columns=["k", "ts", "p", "o", "v"]).sort_values(["k", "ts", "p", "o"])
+    for above in (0, 3):
+        held = pdf["v"] > above
+        run = ((held != held.shift()) | (pdf["k"] != pdf["k"].shift())).cumsum()
+        want = sorted((g["k"].iloc[0], g["ts"].iloc[0], g["ts"].iloc[-1], len(g)) for _, g in pdf[held].groupby(run[held]))
+        got = ordered.runs_by_key(df, ["k"], ["ts", "p", "o"], F.col("v") > above, bucket_seconds=60)
+        assert sorted(map(tuple, got.collect())) == want
+
+
+def test_hot_key_numbering_is_exact(spark):
+    rows = _rows(6000)
+    df = spark.createDataFrame(rows, "k string, ts timestamp, p int, o long, v long")
+    pdf = pd.DataFrame(rows, columns=["k", "ts", "p", "o", "v"]).sort_values(["k", "ts", "p", "o"])
+    pdf["position"], pdf["following"] = pdf.groupby("k").cumcount() + 1, pdf.groupby("k")["ts"].shift(-1)
+    want = {(r.o, r.position, None if pd.isna(r.following) else r.following) for r in pdf.itertuples()}
+    got = ordered.number_by_key(df, ["k"], ["ts", "p", "o"], bucket_seconds=300)
+    assert {tuple(r) for r in got.select("o", "position", "following").collect()} == want
