@@ -9,7 +9,12 @@ their result to ``--output`` (Parquet).  Streaming queries keep their
 state in ``--checkpoint`` (default: below ``spark.checkpoint.dir``) and
 their output below ``--output``; running the same command again resumes
 the stream.  Topic-reading queries take ``--bootstrap-servers`` to read a
-live broker instead of the capture tables.
+live broker instead of the capture tables, and line streams a socket
+(``--param host=``, ``--param port=``) or ``--param text_dir=``; neither then
+needs ``--input``.  ``--param interval='10 seconds'`` keeps a stream running
+until it is stopped.  ``--param`` also sets the reader's parameters, such as
+``starting_offsets`` and ``max_offsets_per_trigger``, and ``--broker-option``
+any other option of the broker source.
 
 Special forms:
 
@@ -30,10 +35,12 @@ import argparse
 import inspect
 import sys
 
-from rivulet.plans import corpus, custom, digits, keyed, lines, posts, rides, stations, trips
+from rivulet.plans import archive, corpus, custom, digits, keyed, lines, posts, rides, stations, trips
 from rivulet.session import build_session
 from rivulet.sources.sinks import publish, write_new_version
+from rivulet.sources.lines import read_line_stream
 from rivulet.sources.text import read_text
+from rivulet.sources.topics import read_topic
 
 JOBS = {
     fn.__name__: fn for fn in [
@@ -64,7 +71,7 @@ JOBS = {
         lines.sliding_line_counts_dense, lines.sliding_number_sums,
         lines.sliding_error_token_counts, lines.sliding_error_token_counts_dense,
         custom.custom_scalar_map, custom.custom_flat_map, custom.custom_fold_by_key,
-        custom.custom_state_by_key,
+        custom.custom_state_by_key, lines.error_incidents, archive.topic_archive,
     ]
 }
 
@@ -72,7 +79,10 @@ _PUBLISHERS = {"tracked_post_capture": "value", "station_snapshot_landing": "mes
 
 
 def _params(pairs: list[str], fn) -> dict:
-    accepted = inspect.signature(fn).parameters
+    accepted = dict(inspect.signature(fn).parameters)
+    if "source" in accepted:
+        for reader in (read_topic, read_line_stream):
+            accepted = {**inspect.signature(reader).parameters, **accepted}
     out = {}
     for pair in pairs:
         name, _, raw = pair.partition("=")
@@ -101,6 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint")
     parser.add_argument("--bootstrap-servers")
+    parser.add_argument("--broker-option", action="append", default=[], help="name=value")
     parser.add_argument("--publish-topic")
     parser.add_argument("--mode", default="errorifexists", help="save mode for batch output")
     parser.add_argument("--param", action="append", default=[], help="name=value")
@@ -115,14 +126,16 @@ def main(argv: list[str] | None = None) -> None:
         result = corpus.word_report(read_text(spark, args.text), kwargs.get("k", 10))
         result.write.mode(args.mode).parquet(args.output)
         return
-    if not args.input:
+    live = args.bootstrap_servers or "host" in kwargs or "text_dir" in kwargs
+    if not args.input and not ("source" in accepted and live):
         raise SystemExit("--input is required")
     if "checkpoint" in accepted:
         kwargs["checkpoint"] = args.checkpoint
     if "checkpoint" in accepted and "output" in accepted:
         kwargs["output"] = f"{args.output.rstrip('/')}/stream"
-    if "bootstrap_servers" in accepted and args.bootstrap_servers:
+    if "source" in accepted and args.bootstrap_servers:
         kwargs["bootstrap_servers"] = args.bootstrap_servers
+        kwargs["options"] = dict(option.split("=", 1) for option in args.broker_option)
     if args.query == "trip_ledger":
         kwargs.setdefault("unusable", f"{args.output.rstrip('/')}-unusable")
     if args.query == "keyed_table_upsert_stream":

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import parse_int
 from rivulet.functions.text import token_array
+from rivulet.operators.ordered import previous_by_key, running_max_before
 from rivulet.operators.windows import duration_seconds, expand_series, last_window_start, windowed
 
 SIZE = "10 seconds"
@@ -94,3 +95,28 @@ def dense_token_counts(lines: DataFrame, needle: str = "ERROR", size: str = SIZE
     return filled.select(
         "window_start", (F.col("window_start") + F.expr(f"INTERVAL {size}")).alias("window_end"),
         "word", F.coalesce(F.col("count"), F.lit(0).cast("long")).alias("count"))
+
+
+def error_stretches(lines: DataFrame, needle: str, quiet: str, ts: str = "ts") -> DataFrame:
+    """Lines containing ``needle``, summed up per stretch of ``quiet``.
+
+    Two lines of one stretch are always less than ``quiet`` apart, so they
+    belong to one incident whatever else arrives.
+    """
+    found = F.filter(F.split("line", " ", -1), lambda token: token.contains(needle))
+    hits = lines.filter(F.col("line").contains(needle)).select(ts, found.alias("found"))
+    return hits.groupBy(last_window_start(F.col(ts), quiet).alias("stretch")).agg(
+        F.min(ts).alias("first_error"), F.max(ts).alias("last_error"), F.count(F.lit(1)).alias("error_lines"),
+        F.array_distinct(F.flatten(F.collect_set("found"))).alias("tokens"))
+
+
+def incidents(stretches: DataFrame, quiet: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """Join stretches of errors that follow each other in less than ``quiet``."""
+    marked = previous_by_key(stretches, [], ["first_error"], ["last_error"], bucket_seconds=bucket_seconds)
+    follows = F.col("first_error") < F.col("prev_last_error") + F.expr(f"INTERVAL {quiet}")
+    starts = marked.withColumn("_start", F.when(~F.coalesce(follows, F.lit(False)), F.col("first_error")))
+    named = running_max_before(starts, ["first_error"], "_start", "_incident", bucket_seconds)
+    return named.groupBy("_incident").agg(
+        F.min("first_error").alias("first_error"), F.max("last_error").alias("last_error"),
+        F.sum("error_lines").alias("error_lines"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("tokens")))).alias("tokens")).drop("_incident")

@@ -11,13 +11,13 @@ from rivulet.operators.windows import last_window_start
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 _FARE = ["paymentType", "tip", "tolls", "totalFare"]
-_USABLE = F.col("rideId").isNotNull() & F.coalesce(F.col("isStart").isin("START", "END"), F.lit(False))
+_USABLE = "rideId IS NOT NULL AND coalesce(isStart IN ('START', 'END'), false)"
 
 
 def unusable_messages(msgs: DataFrame) -> DataFrame:
     """Ride messages that belong to no trip, each once, as received."""
     envelope = ["partition", "offset", "timestamp", "value"]
-    return parse_rides(msgs, keep=envelope).filter(~_USABLE).select(*envelope).dropDuplicates(
+    return parse_rides(msgs, keep=envelope).filter(f"NOT ({_USABLE})").select(*envelope).dropDuplicates(
         ["partition", "offset"])
 
 

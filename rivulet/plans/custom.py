@@ -19,7 +19,7 @@ from rivulet.operators import custom as X
 from rivulet.operators import posts as T
 from rivulet.sources.lines import read_line_stream
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import update_table
+from rivulet.streaming.runner import every, update_table
 from rivulet.streaming.state import update_state_by_key
 
 # Words per post with the default function.
@@ -89,10 +89,11 @@ def custom_fold_by_key(spark: SparkSession, data_dir: str, fn: Callable = operat
 
 def custom_state_by_key(spark: SparkSession, data_dir: str, port: int = 9999,
                         fn: Callable = add_occurrences, state_type: DataType = LongType(),
-                        checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, output: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Caller-defined state per word across the line stream (default: running count)."""
-    lines = read_line_stream(spark, capture_dir=data_dir, port=port)
+    lines = read_line_stream(spark, capture_dir=data_dir, port=port, **source)
     words = lines.select(F.explode(token_array("line", keep_empty=True)).alias("word"),
                          F.lit(1).alias("one"))
     states = update_state_by_key(words, ["word"], "one", fn, state_type)
-    return update_table(spark, "custom_state_by_key", states, ["word"], checkpoint, output)
+    return update_table(spark, "custom_state_by_key", states, ["word"], checkpoint, output, trigger=every(interval))

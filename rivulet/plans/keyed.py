@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.keyed import upsert_by_key
 from rivulet.operators.ordered import number_by_key
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming.runner import stream_folders
+from rivulet.streaming.runner import every, stream_folders
 from rivulet.streaming.upsert import upsert_stream
 
 KEY = ["uuid"]
@@ -37,14 +37,14 @@ def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_table_upsert_stream(spark: SparkSession, data_dir: str, table_root: str | None = None,
-                              checkpoint: str | None = None,
+                              checkpoint: str | None = None, interval: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The write log applied as a stream, one new table version per micro-batch."""
+    """The write log applied as a stream; each micro-batch writes the rows that it changed."""
     base = read_table(spark, data_dir, "kv_base", COLUMNS)
     writes = stream_table(spark, data_dir, "kv_writes",
                           max_files_per_trigger=max_files_per_trigger).select(*COLUMNS)
     checkpoint, table_root = stream_folders(spark, "keyed_table_upsert_stream", checkpoint, table_root)
-    return upsert_stream(spark, base, writes, table_root, checkpoint, KEY, ORDER)
+    return upsert_stream(spark, base, writes, table_root, checkpoint, KEY, ORDER, every(interval))
 
 
 # Every version of every key, numbered in write order, with the time its successor was written.

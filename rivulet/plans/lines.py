@@ -3,11 +3,15 @@
 Port 9999 carries log and prose lines, port 9998 one integer per line.
 The streaming queries read the capture as a file stream, run it to the end
 of the available input under a checkpoint, and return the final table;
-pass ``checkpoint`` and ``output`` folders to resume an earlier run.
+pass ``checkpoint`` and ``output`` folders to resume an earlier run.  With
+``interval`` they run until stopped; ``source`` goes to
+:func:`read_line_stream` and may name a socket's ``host`` or a ``text_dir``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from rivulet.operators import lines as L
 from rivulet.sources.lines import read_line_stream
 from rivulet.sources.tables import read_table
 from rivulet.operators.windows import bound_lateness
-from rivulet.streaming.runner import appended_table, complete_table
+from rivulet.streaming.runner import appended_table, complete_table, every, update_table
 
 _WINDOWS_CTE = """
 WITH l AS (SELECT ts, line FROM socket_lines WHERE port = {port}),
@@ -93,37 +97,41 @@ def port_lines(spark: SparkSession, data_dir: str, port: int) -> DataFrame:
     return lines.filter(F.col("port") == port).select("ts", "line")
 
 
-def _stream(spark: SparkSession, data_dir: str, port: int, lateness: str | None = None) -> DataFrame:
-    lines = read_line_stream(spark, capture_dir=data_dir, port=port)
+def _stream(spark: SparkSession, data_dir: str, port: int, lateness: str | None = None, **source) -> DataFrame:
+    lines = read_line_stream(spark, capture_dir=data_dir, port=port, **source)
     return bound_lateness(lines, "ts", lateness) if lateness else lines
 
 
 def _windowed_result(spark: SparkSession, job: str, agg: DataFrame, lateness: str | None,
-                     checkpoint: str | None, output: str | None) -> DataFrame:
-    """Complete mode without a lateness bound (every window kept and re-emitted,
-    exact for any arrival order); with one, append mode: each window is
-    written once when the watermark passes its end and its state is dropped."""
+                     checkpoint: str | None, output: str | None, interval: str | None,
+                     keys: Sequence[str] = ()) -> DataFrame:
+    """Update mode without a lateness bound: every window is kept in the state and
+    written whenever it changes, exact for any arrival order.  With one, append
+    mode: each window is written once when the watermark passes its end and its
+    state is dropped."""
     if lateness:
-        return appended_table(spark, job, agg, checkpoint, output)
-    return complete_table(spark, job, agg, checkpoint, output)
+        return appended_table(spark, job, agg, checkpoint, output, every(interval))
+    return update_table(spark, job, agg, ["window_start", *keys], checkpoint, output, trigger=every(interval))
 
 
 def tumbling_word_counts(spark: SparkSession, data_dir: str, port: int = 9999,
                          checkpoint: str | None = None, output: str | None = None,
-                         lateness: str | None = None) -> DataFrame:
+                         lateness: str | None = None,
+                         interval: str | None = None, **source) -> DataFrame:
     """Word counts per 10-second tumbling window of the line stream."""
-    agg = L.tumbling_word_counts(_stream(spark, data_dir, port, lateness))
-    return _windowed_result(spark, "tumbling_word_counts", agg, lateness, checkpoint, output)
+    agg = L.tumbling_word_counts(_stream(spark, data_dir, port, lateness, **source))
+    return _windowed_result(spark, "tumbling_word_counts", agg, lateness, checkpoint, output, interval, ["word"])
 
 
 def running_word_counts(spark: SparkSession, data_dir: str, port: int = 9999,
-                        checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, output: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Occurrences of every word since the start of the line stream."""
-    return running_word_totals(spark, _stream(spark, data_dir, port), checkpoint, output)
+    return running_word_totals(spark, _stream(spark, data_dir, port, **source), checkpoint, output, interval)
 
 
 def running_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str | None = None,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None, interval: str | None = None) -> DataFrame:
     """Run the word totals of a ``(ts, line)`` stream to the end of its input.
 
     With the same ``checkpoint`` and ``output`` a later call resumes: rows
@@ -131,31 +139,34 @@ def running_word_totals(spark: SparkSession, lines: DataFrame, checkpoint: str |
     store, and a batch replayed after a crash rewrites its own folder.
     """
     agg = L.running_word_counts(lines)
-    return complete_table(spark, "running_word_counts", agg, checkpoint, output)
+    return complete_table(spark, "running_word_counts", agg, checkpoint, output, every(interval))
 
 
 def sliding_line_counts(spark: SparkSession, data_dir: str, port: int = 9999,
                         checkpoint: str | None = None, output: str | None = None,
-                        lateness: str | None = None) -> DataFrame:
+                        lateness: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Lines per 10-second window sliding every 2 seconds."""
-    agg = L.sliding_line_counts(_stream(spark, data_dir, port, lateness))
-    return _windowed_result(spark, "sliding_line_counts", agg, lateness, checkpoint, output)
+    agg = L.sliding_line_counts(_stream(spark, data_dir, port, lateness, **source))
+    return _windowed_result(spark, "sliding_line_counts", agg, lateness, checkpoint, output, interval)
 
 
 def sliding_number_sums(spark: SparkSession, data_dir: str, port: int = 9998,
                         checkpoint: str | None = None, output: str | None = None,
-                        lateness: str | None = None) -> DataFrame:
+                        lateness: str | None = None,
+                        interval: str | None = None, **source) -> DataFrame:
     """Sum of integer lines per sliding window; other lines are skipped."""
-    agg = L.sliding_number_sums(_stream(spark, data_dir, port, lateness))
-    return _windowed_result(spark, "sliding_number_sums", agg, lateness, checkpoint, output)
+    agg = L.sliding_number_sums(_stream(spark, data_dir, port, lateness, **source))
+    return _windowed_result(spark, "sliding_number_sums", agg, lateness, checkpoint, output, interval)
 
 
 def sliding_error_token_counts(spark: SparkSession, data_dir: str, port: int = 9999,
                                needle: str = "ERROR", checkpoint: str | None = None,
-                               output: str | None = None, lateness: str | None = None) -> DataFrame:
+                               output: str | None = None, lateness: str | None = None,
+                               interval: str | None = None, **source) -> DataFrame:
     """Count of each distinct token containing the needle per sliding window."""
-    agg = L.sliding_token_counts(_stream(spark, data_dir, port, lateness), needle)
-    return _windowed_result(spark, "sliding_error_token_counts", agg, lateness, checkpoint, output)
+    agg = L.sliding_token_counts(_stream(spark, data_dir, port, lateness, **source), needle)
+    return _windowed_result(spark, "sliding_error_token_counts", agg, lateness, checkpoint, output, interval, ["word"])
 
 
 def sliding_line_counts_dense(spark: SparkSession, data_dir: str, port: int = 9999) -> DataFrame:
@@ -167,3 +178,28 @@ def sliding_error_token_counts_dense(spark: SparkSession, data_dir: str, port: i
                                      needle: str = "ERROR") -> DataFrame:
     """Sliding ERROR-token counts where a token, once seen, reports zeros later."""
     return L.dense_token_counts(port_lines(spark, data_dir, port), needle)
+
+
+# Runs of lines containing ERROR, each less than ten seconds after the one before.
+ERROR_INCIDENTS_SQL = """
+WITH e AS (SELECT ts, [t for t in string_split(line, ' ') if contains(t, 'ERROR')] AS found
+           FROM socket_lines WHERE port = 9999 AND contains(line, 'ERROR')),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (ORDER BY ts) >= INTERVAL 10 SECOND, true)::INT AS starts FROM e),
+i AS (SELECT *, sum(starts) OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS incident FROM g)
+SELECT min(ts) AS first_error, max(ts) AS last_error, count(*)::BIGINT AS error_lines,
+       list_sort(list_distinct(flatten(list(found)))) AS tokens
+FROM i GROUP BY incident
+"""
+
+
+def error_incidents(spark: SparkSession, data_dir: str, port: int = 9999, needle: str = "ERROR",
+                    quiet: str = "10 seconds", checkpoint: str | None = None, output: str | None = None,
+                    interval: str | None = None, **source) -> DataFrame:
+    """Error lines grouped into incidents, so that one outage shows as one alert.
+
+    The stream keeps a summary per stretch of ``quiet``; incidents are joined
+    from the summaries, so late lines and restarts never split one.
+    """
+    stretches = L.error_stretches(_stream(spark, data_dir, port, **source), needle, quiet)
+    return L.incidents(update_table(spark, "error_incidents", stretches, ["stretch"], checkpoint, output,
+                                    trigger=every(interval)), quiet)

@@ -11,7 +11,7 @@ from rivulet.operators.ordered import previous_by_key
 from rivulet.operators.windows import bound_lateness, running_count, windowed
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import read_topic
-from rivulet.streaming.runner import appended_table, complete_table
+from rivulet.streaming.runner import appended_table, complete_table, every
 
 _ENVELOPE = ["value", "partition", "offset", "timestamp"]
 
@@ -241,49 +241,40 @@ def late_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("partition", "offset", "timestamp", "rideId", "endTime", "lag_seconds")
 
 
-def _topic(spark: SparkSession, data_dir: str, table: str, topic: str,
-           bootstrap_servers: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    return read_topic(spark, topic=topic, bootstrap_servers=bootstrap_servers,
-                      capture_dir=data_dir, capture_table=table,
-                      max_files_per_trigger=max_files_per_trigger)
-
-
 def finished_rides_per_driver(spark: SparkSession, data_dir: str,
-                              bootstrap_servers: str | None = None, topic: str = "taxirides",
-                              checkpoint: str | None = None, output: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              topic: str = "taxirides", checkpoint: str | None = None,
+                              output: str | None = None, interval: str | None = None,
+                              **source) -> DataFrame:
     """Running count of finished in-box rides per driver, from the ride topic as a stream.
 
     Reads from the earliest offset and emits the complete table of counts
     at every trigger; the checkpoint lets a restart resume without losing
     or recounting rows.
     """
-    msgs = _topic(spark, data_dir, "taxi_ride_msgs", topic, bootstrap_servers,
-                  max_files_per_trigger)
+    msgs = read_topic(spark, topic=topic, capture_dir=data_dir, capture_table="taxi_ride_msgs", **source)
     rides = R.finished_in_box(R.parse_rides(msgs.select(*_ENVELOPE)))
     counts = running_count(rides, ["driverId"])
-    return complete_table(spark, "finished_rides_per_driver", counts, checkpoint, output)
+    return complete_table(spark, "finished_rides_per_driver", counts, checkpoint, output, every(interval))
 
 
 def ride_fare_match_stream(spark: SparkSession, data_dir: str,
-                           bootstrap_servers: str | None = None, ride_topic: str = "taxirides",
-                           fare_topic: str = "taxifares", lateness: str = "30 minutes",
-                           checkpoint: str | None = None, output: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           ride_topic: str = "taxirides", fare_topic: str = "taxifares",
+                           lateness: str = "30 minutes", checkpoint: str | None = None,
+                           output: str | None = None, interval: str | None = None, **source) -> DataFrame:
     """The ride/fare interval join over both topics as streams.
 
     Watermarks of ``lateness`` on the fare start and the ride end bound the
     join state: with the two-hour range condition Spark drops buffered rows
     that can no longer match.  Matches are appended once, as soon as found.
     """
-    rides = R.finished_in_box(R.parse_rides(_topic(
-        spark, data_dir, "taxi_ride_msgs", ride_topic, bootstrap_servers,
-        max_files_per_trigger).select(*_ENVELOPE)))
-    fares = R.parse_fares(_topic(spark, data_dir, "taxi_fare_msgs", fare_topic,
-                                 bootstrap_servers, max_files_per_trigger).select(*_ENVELOPE))
+    rides = R.finished_in_box(R.parse_rides(read_topic(
+        spark, topic=ride_topic, capture_dir=data_dir, capture_table="taxi_ride_msgs",
+        **source).select(*_ENVELOPE)))
+    fares = R.parse_fares(read_topic(spark, topic=fare_topic, capture_dir=data_dir,
+                                     capture_table="taxi_fare_msgs", **source).select(*_ENVELOPE))
     matches = R.interval_join(bound_lateness(fares, "startTime", lateness),
                               bound_lateness(rides, "endTime", lateness))
-    return appended_table(spark, "ride_fare_match_stream", matches, checkpoint, output)
+    return appended_table(spark, "ride_fare_match_stream", matches, checkpoint, output, every(interval))
 
 
 # Duration statistics of finished in-box rides per driver.

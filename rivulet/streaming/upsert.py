@@ -1,10 +1,11 @@
-"""Continuous keyed upserts: each micro-batch of writes becomes a table version.
-
-Version ``n`` is written to ``<table_root>/batch_id=<n>`` from the newest
-version older than ``n`` (or the base table) merged with batch ``n``'s
-writes.  A batch replayed after a restart reads the same previous version
-and rewrites the same folder, so replays change nothing; the base and
-earlier versions are never overwritten.
+"""Continuous keyed upserts: each micro-batch adds the rows that it changed.
+
+Batch ``n`` writes the newest row of every key it touches to
+``<root>/changes/batch_id=<n>``.  Every ``TABLE_EVERY`` batches the whole
+table is written to ``<root>/tables/batch_id=<n>``, so that a reader merges
+the newest whole table with a bounded number of changes.  A batch repeated
+after a restart rewrites its own folders with the same rows; the base table
+and earlier versions are never overwritten.
 """
 
 from __future__ import annotations
@@ -14,28 +15,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators.keyed import upsert_by_key
-from rivulet.streaming.runner import batch_folder, batch_ids, run_to_end
+from rivulet.streaming.runner import batch_folder, batch_ids, newest_finished, run_to_end
+
+TABLE_EVERY = 50
+
 
+def current_version(spark: SparkSession, base: DataFrame, root: str, keys: Sequence[str],
+                    order: Sequence[str], until: int | None = None) -> DataFrame:
+    """The table after all batches (up to ``until`` if given)."""
+    def upto(n: int) -> bool:
+        return until is None or n <= until
 
-def current_version(spark: SparkSession, base: DataFrame, table_root: str,
-                    before: int | None = None) -> DataFrame:
-    """The newest version (older than ``before`` if given), or ``base``."""
-    ids = [i for i in batch_ids(spark, table_root) if before is None or i < before]
-    if not ids:
+    tables, changes = f"{root}/tables", f"{root}/changes"
+    whole = newest_finished(spark, tables, before=until)
+    if whole is not None:
+        base = spark.read.schema(base.schema).parquet(batch_folder(tables, whole))
+    later = [n for n in batch_ids(spark, changes) if upto(n) and (whole is None or n > whole)]
+    if not later:
         return base
-    return spark.read.schema(base.schema).parquet(batch_folder(table_root, ids[-1]))
+    changed = spark.read.schema(base.schema).parquet(*[batch_folder(changes, n) for n in later])
+    return upsert_by_key(base, changed, keys, order)
 
 
-def upsert_stream(spark: SparkSession, base: DataFrame, writes: DataFrame, table_root: str,
+def upsert_stream(spark: SparkSession, base: DataFrame, writes: DataFrame, root: str,
                   checkpoint: str, keys: Sequence[str], order: Sequence[str],
                   trigger: dict | None = None) -> DataFrame:
-    """Merge the write stream into ``base`` batch by batch; return the final version."""
-    columns = base.columns
+    """Merge the write stream into ``base`` batch by batch; return the final table."""
+    root = root.rstrip("/")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = current_version(spark, base, table_root, before=batch_id)
-        merged = upsert_by_key(previous, batch.select(*columns), keys, order, columns)
-        merged.write.mode("overwrite").parquet(batch_folder(table_root, batch_id))
+        newest = upsert_by_key(base.limit(0), batch, keys, order, base.columns)
+        newest.write.mode("overwrite").parquet(batch_folder(f"{root}/changes", batch_id))
+        if (batch_id + 1) % TABLE_EVERY == 0:
+            table = current_version(spark, base, root, keys, order, until=batch_id)
+            table.write.mode("overwrite").parquet(batch_folder(f"{root}/tables", batch_id))
 
     run_to_end(writes, checkpoint, mode="append", handler=merge, trigger=trigger)
-    return current_version(spark, base, table_root)
+    return current_version(spark, base, root, keys, order)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 
-MODULES = ["corpus", "digits", "rides", "trips", "posts", "stations", "lines", "keyed", "custom"]
+MODULES = ["archive", "corpus", "digits", "rides", "trips", "posts", "stations", "lines", "keyed", "custom"]
 
 
 def _pairs():

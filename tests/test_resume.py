@@ -13,13 +13,14 @@ from pyspark.sql.types import LongType
 from rivulet.functions import json as J
 from rivulet.operators import custom as C
 from rivulet.operators import stations as S
-from rivulet.plans import custom, keyed, lines, posts, rides, stations
+from rivulet.plans import archive, custom, keyed, lines, posts, rides, stations
 from rivulet.sources import tables
 
 STREAMS = [
     (lines.running_word_counts, "output"), (lines.sliding_line_counts, "output"),
     (posts.hashtag_minute_trends, "output"), (custom.custom_state_by_key, "output"),
     (rides.finished_rides_per_driver, "output"), (rides.ride_fare_match_stream, "output"),
+    (lines.error_incidents, "output"), (archive.topic_archive, "output"),
     (stations.station_stand_changes, "output"), (keyed.keyed_table_upsert_stream, "table_root"),
 ]
 
