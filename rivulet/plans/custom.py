@@ -8,7 +8,7 @@ a, and a running occurrence count per word.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +81,10 @@ def custom_flat_map(spark: SparkSession, data_dir: str, fn: Callable = split_wor
 
 
 def custom_fold_by_key(spark: SparkSession, data_dir: str, fn: Callable = operator.add,
-                       zero=0, value_type: DataType = LongType()) -> DataFrame:
-    """b folded per value of a with a caller's associative function."""
+                       zero=0, value_type: DataType = LongType(), keys: Sequence[str] = ("a",)) -> DataFrame:
+    """b folded per value of a (with ``keys=()`` over all rows) with a caller's associative function."""
     pairs = read_table(spark, data_dir, "digit_pairs", ["a", "b"])
-    return X.fold_by_key(pairs, ["a"], "b", fn, zero, value_type)
+    return X.fold_by_key(pairs, list(keys), "b", fn, zero, value_type)
 
 
 def custom_state_by_key(spark: SparkSession, data_dir: str, port: int = 9999,
