@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import columns as P
 from rivulet.functions.delimited import (FARE_FIELDS, RIDE_FIELDS, decode_payload,
                                          parse_delimited, with_reject_reason)
 from rivulet.operators.ordered import running_max_before
-from rivulet.operators.windows import last_window_start
+from rivulet.operators.windows import duration_seconds, last_window_start
 
 RIDE_COLUMNS = [f.name for f in RIDE_FIELDS]
 MATCH_COLUMNS = ["rideId_fares", "startTime", "totalFare", "tip", "rideId", "endTime",
@@ -105,37 +105,35 @@ def reconcile(fares: DataFrame, rides: DataFrame, within: str = "2 hours",
     repeated messages count as often as they arrive.  Rows without a time
     fall in a NULL period.
 
-    Both existence checks are semi joins keyed on the ride id, which adaptive
-    execution can split when one id is hot; the four row sets are then summed
-    per (driver, period) with partial aggregation before the shuffle, so a
-    driver with a large share of the messages does not load one task.
+    Each side is read once.  Equal messages are counted before the shuffle,
+    and the messages of a ride id are cut into stretches of ``within``.  As a
+    partner is at most one stretch away, every row also goes to the stretch
+    where it may serve as one, so a hot ride id is spread over its stretches.
     """
-    f = fares.select(F.col("rideId").alias("rideId_fares"), "startTime",
-                     F.col("driverId").alias("driverId_fares"))
-    r = rides.select("rideId", "endTime", "driverId")
-    matched_fares = f.join(r, _match_condition(f, r, within), "left_semi")
-    matched_rides = r.join(f, _match_condition(f, r, within), "left_semi")
-    slots = ["fares", "matched_fares", "rides", "matched_rides"]
-
-    def tagged(df: DataFrame, driver: str, ts: str, slot: str) -> DataFrame:
-        return df.select(F.col(driver).alias("driverId"),
-                         last_window_start(F.col(ts), period).alias("period_start"),
-                         *[F.lit(1 if s == slot else 0).alias(s) for s in slots])
-
-    parts = [tagged(f, "driverId_fares", "startTime", "fares"),
-             tagged(matched_fares, "driverId_fares", "startTime", "matched_fares"),
-             tagged(r, "driverId", "endTime", "rides"),
-             tagged(matched_rides, "driverId", "endTime", "matched_rides")]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    sums = rows.groupBy("driverId", "period_start").agg(
-        *[F.sum(s).cast("long").alias(s) for s in slots])
-    return sums.select(
-        "driverId", "period_start", "fares", "matched_fares",
-        (F.col("fares") - F.col("matched_fares")).alias("unmatched_fares"),
-        "rides", "matched_rides",
-        (F.col("rides") - F.col("matched_rides")).alias("unmatched_rides"))
+    def side(df: DataFrame, ts: str, is_fare: bool) -> DataFrame:
+        return df.select("rideId", "driverId", F.col(ts).alias("ts"), F.lit(is_fare).alias("is_fare"))
+
+    counted = (side(fares, "startTime", True).unionByName(side(rides, "endTime", False))
+               .groupBy("rideId", "driverId", "ts", "is_fare").agg(F.count(F.lit(1)).alias("n")))
+    span = duration_seconds(within) * 1_000_000
+    is_fare, at = F.col("is_fare"), F.unix_micros("ts")
+    own = at - F.pmod(at, F.lit(span))
+    placed = counted.select("*", at.alias("at"), F.posexplode(
+        F.array(own, own + F.when(is_fare, span).otherwise(-span))).alias("is_guest", "stretch"))
+    near = Window.partitionBy("rideId", "stretch").orderBy("at")
+    partner = F.when(is_fare, F.max(~is_fare).over(near.rangeBetween(1, span))).otherwise(
+        F.max(is_fare).over(near.rangeBetween(-span, -1)))
+    known = F.col("rideId").isNotNull() & F.col("ts").isNotNull()
+    checked = placed.withColumn("matched", known & F.coalesce(partner, F.lit(False))).filter("is_guest = 0")
+
+    def total(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
+
+    return (checked.groupBy("driverId", last_window_start(F.col("ts"), period).alias("period_start"))
+            .agg(total(is_fare, "fares"), total(is_fare & F.col("matched"), "matched_fares"),
+                 total(is_fare & ~F.col("matched"), "unmatched_fares"),
+                 total(~is_fare, "rides"), total(~is_fare & F.col("matched"), "matched_rides"),
+                 total(~is_fare & ~F.col("matched"), "unmatched_rides")))
 
 
 def late_messages(rides: DataFrame, ts: str = "endTime",

@@ -33,3 +33,7 @@ def test_python_only_where_needed(spark, sf0001):
                corpus.corpus_word_report(spark, sf0001)]:
         text = plan(df)
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_reconciliation_reads_each_topic_once(spark, sf0001):
+    assert plan(rides.fare_reconciliation(spark, sf0001)).count("FileScan parquet") == 2
