@@ -5,6 +5,10 @@ the ``i``-th declared column; missing fields are NULL, extra fields are
 ignored, and a numeric or time field that is empty or not a valid literal
 of its type becomes NULL instead of failing the job (the session may run
 in ANSI mode, so every conversion is a ``try_`` form).
+
+Blanks around a number are ignored.  A whole number is a sign and digits; a
+fractional one may have a point and an exponent, or be NaN or Infinity.
+Hexadecimal numbers and type suffixes (``1.5d``) are not valid.
 """
 
 from __future__ import annotations
@@ -48,6 +52,10 @@ FARE_FIELDS = (
 _SQL_TYPES = {"long": "bigint", "short": "smallint", "float": "float"}
 
 
+# What a cast to float takes but a data file does not mean: hexadecimal digits and type suffixes.
+_SOURCE_CODE_NUMBER = r"[xX]|[0-9.][dDfF]\s*$"
+
+
 def decode_payload(col: Column | str) -> Column:
     """UTF-8 bytes to text."""
     return (F.col(col) if isinstance(col, str) else col).cast("string")
@@ -69,7 +77,8 @@ def typed(text: Column, type_name: str) -> Column:
         return text
     if type_name == "timestamp":
         return parse_utc_time(text)
-    return text.try_cast(_SQL_TYPES[type_name])
+    number = text.try_cast(_SQL_TYPES[type_name])
+    return F.when(~text.rlike(_SOURCE_CODE_NUMBER), number) if type_name == "float" else number
 
 
 def parse_delimited(df: DataFrame, fields: Sequence[Field], value_col: str = "value",

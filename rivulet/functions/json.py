@@ -68,10 +68,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(json_kind(v).startswith("ARRAY"), F.lit(False))
-
-
 def string_field(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL."""
     item = F.variant_get(v, path, "variant")
@@ -113,13 +109,3 @@ def extract_json(df: DataFrame, col: Column | str, fields: dict[str, str],
     getters = {"string": string_field, "bigint": int64_field}
     return objects.select(*keep, *[getters[t](v, f"$.{name}").alias(name)
                                    for name, t in fields.items()])
-
-
-def pluck_or_default(elements: Column, field: str, default: str = "_") -> Column:
-    """The string ``field`` of each element; an empty array gives ``[default]``.
-
-    Elements without a string ``field`` are skipped, so a non-empty array
-    whose elements all lack it gives an empty list.
-    """
-    return F.when(F.size(elements) == 0, F.array(F.lit(default))).otherwise(
-        strings_of_elements(elements, field))

@@ -30,11 +30,6 @@ def tokenize(df: DataFrame, col: str, out: str = "word", keep_empty: bool = Fals
     return df.select(*keep, F.explode(token_array(col, keep_empty)).alias(out))
 
 
-def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
-    """Drop empty-string values (not a stop-word filter)."""
-    return df.filter(F.col(col) != F.lit(""))
-
-
 def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
     """Keep rows whose ``col`` contains ``needle``, case-sensitively."""
     return df.filter(F.col(col).contains(needle))

@@ -37,7 +37,7 @@ import sys
 
 from rivulet.plans import archive, corpus, custom, digits, keyed, lines, posts, rides, stations, trips
 from rivulet.session import build_session
-from rivulet.sources.sinks import publish, write_new_version
+from rivulet.sources.sinks import publish, write_new_version, write_result
 from rivulet.sources.lines import read_line_stream
 from rivulet.sources.text import read_text
 from rivulet.sources.topics import read_topic
@@ -124,7 +124,7 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.query == "corpus_word_report" and args.text:
         result = corpus.word_report(read_text(spark, args.text), kwargs.get("k", 10))
-        result.write.mode(args.mode).parquet(args.output)
+        write_result(result, args.output, mode=args.mode)
         return
     live = args.bootstrap_servers or "host" in kwargs or "text_dir" in kwargs
     if not args.input and not ("source" in accepted and live):
@@ -151,7 +151,7 @@ def main(argv: list[str] | None = None) -> None:
     elif "checkpoint" in accepted or args.query == "keyed_table_upsert_stream":
         pass  # the stream already wrote its output below --output
     else:
-        result.write.mode(args.mode).parquet(args.output)
+        write_result(result, args.output, mode=args.mode)
 
 
 if __name__ == "__main__":

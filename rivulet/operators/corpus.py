@@ -54,16 +54,6 @@ def corpus_sizes(occurrences: DataFrame, by: str | Sequence[str] = ("book",)) ->
         F.count(word).alias("vocabulary"))
 
 
-def token_total(counts: DataFrame, by: str | Sequence[str] = ("book",)) -> DataFrame:
-    """Number of tokens per corpus, from word counts."""
-    return counts.groupBy(*_by(by)).agg(F.sum("count").cast("long").alias("token_total"))
-
-
-def vocabulary_size(counts: DataFrame, by: str | Sequence[str] = ("book",)) -> DataFrame:
-    """Exact number of distinct words per corpus, from word counts."""
-    return counts.groupBy(*_by(by)).agg(F.count(F.lit(1)).alias("vocabulary"))
-
-
 def word_probabilities(counts: DataFrame, totals: DataFrame,
                        by: str | Sequence[str] = ("book",)) -> DataFrame:
     """``count / token_total`` per (corpus, word)."""

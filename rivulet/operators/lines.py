@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import parse_int
-from rivulet.functions.text import token_array
+from rivulet.functions.text import filter_contains, token_array
 from rivulet.operators.ordered import previous_by_key, running_max_before
 from rivulet.operators.windows import duration_seconds, expand_series, last_window_start, windowed
 
@@ -53,7 +53,7 @@ def sliding_number_sums(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
 def sliding_token_counts(lines: DataFrame, needle: str = "ERROR", size: str = SIZE,
                          slide: str = SLIDE, ts: str = "ts") -> DataFrame:
     """Count of each distinct token containing ``needle`` per sliding window."""
-    hits = tokens(lines, ts=ts).filter(F.col("word").contains(needle))
+    hits = filter_contains(tokens(lines, ts=ts), "word", needle)
     return windowed(hits, ts, size, slide, by=["word"])
 
 

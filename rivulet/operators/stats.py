@@ -21,18 +21,6 @@ def distinct_values(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def total(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
-
-
-def min_max(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.min(col).alias("min"), F.max(col).alias("max"))
-
-
-def population_stdev(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.stddev_pop(col).alias("stdev_pop"))
-
-
 def summary_stats(df: DataFrame, col: str) -> DataFrame:
     """One row: n, distinct_values, total, mean, stdev_pop, min, max."""
     c = F.col(col)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
-from rivulet.functions.text import token_array
+from rivulet.functions.columns import pair_with_one
+from rivulet.functions.text import tokenize
 from rivulet.operators import custom as X
 from rivulet.operators import posts as T
 from rivulet.sources.lines import read_line_stream
@@ -81,10 +82,19 @@ def custom_flat_map(spark: SparkSession, data_dir: str, fn: Callable = split_wor
 
 
 def custom_fold_by_key(spark: SparkSession, data_dir: str, fn: Callable = operator.add,
-                       zero=0, value_type: DataType = LongType(), keys: Sequence[str] = ("a",)) -> DataFrame:
-    """b folded per value of a (with ``keys=()`` over all rows) with a caller's associative function."""
-    pairs = read_table(spark, data_dir, "digit_pairs", ["a", "b"])
-    return X.fold_by_key(pairs, list(keys), "b", fn, zero, value_type)
+                       zero=0, value_type: DataType = LongType(), keys: Sequence[str] = ("a",),
+                       window: int = 0) -> DataFrame:
+    """b folded per value of a (with ``keys=()`` over all rows) with a caller's associative function.
+
+    With ``window``, each stretch of that many pair ids is folded on its own;
+    ``first_id`` is where it starts.
+    """
+    pairs = read_table(spark, data_dir, "digit_pairs", ["pair_id", "a", "b"])
+    keys = list(keys)
+    if window:
+        pairs = pairs.withColumn("first_id", F.col("pair_id") - F.pmod("pair_id", F.lit(window)))
+        keys.append("first_id")
+    return X.fold_by_key(pairs, keys, "b", fn, zero, value_type)
 
 
 def custom_state_by_key(spark: SparkSession, data_dir: str, port: int = 9999,
@@ -93,7 +103,6 @@ def custom_state_by_key(spark: SparkSession, data_dir: str, port: int = 9999,
                         interval: str | None = None, **source) -> DataFrame:
     """Caller-defined state per word across the line stream (default: running count)."""
     lines = read_line_stream(spark, capture_dir=data_dir, port=port, **source)
-    words = lines.select(F.explode(token_array("line", keep_empty=True)).alias("word"),
-                         F.lit(1).alias("one"))
+    words = pair_with_one(tokenize(lines, "line", keep_empty=True), "word")
     states = update_state_by_key(words, ["word"], "one", fn, state_type)
     return update_table(spark, "custom_state_by_key", states, ["word"], checkpoint, output, trigger=every(interval))

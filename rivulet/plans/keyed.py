@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rivulet.functions.columns import with_constant
 from rivulet.operators.keyed import upsert_by_key
 from rivulet.operators.ordered import number_by_key
 from rivulet.sources.tables import read_table, stream_table
@@ -65,8 +65,8 @@ def keyed_table_history(spark: SparkSession, data_dir: str, bucket_seconds: int
     The table as it stood at a time ``t`` is the rows with ``written_at <= t``
     whose ``replaced_at`` is later than ``t`` or NULL.
     """
-    base = read_table(spark, data_dir, "kv_base", COLUMNS).withColumn("_source", F.lit(0))
+    base = with_constant(read_table(spark, data_dir, "kv_base", COLUMNS), "_source", 0)
     writes = read_table(spark, data_dir, "kv_writes", COLUMNS).dropDuplicates(["write_id"])
-    versions = base.unionByName(writes.withColumn("_source", F.lit(1)))
+    versions = base.unionByName(with_constant(writes, "_source", 1))
     numbered = number_by_key(versions, KEY, [*ORDER, "_source"], "version", "replaced_at", bucket_seconds)
     return numbered.select("uuid", "version", "user", "title", "written_at", "write_id", "replaced_at")

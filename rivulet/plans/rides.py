@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.columns import project
 from rivulet.operators import rides as R
 from rivulet.operators.ordered import previous_by_key
 from rivulet.operators.windows import bound_lateness, running_count, windowed
@@ -377,6 +378,4 @@ def fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     finished in-box rides (by end day), each with how many found a partner
     under the ride/fare interval match and how many did not."""
     out = R.reconcile(parsed_fares(spark, data_dir), finished_rides_in_box(spark, data_dir))
-    return out.select("driverId", F.col("period_start").alias("day_start"), "fares",
-                      "matched_fares", "unmatched_fares",
-                      F.col("rides").alias("finished_rides"), "matched_rides", "unmatched_rides")
+    return project(out, out.columns, {"period_start": "day_start", "rides": "finished_rides"})

@@ -8,6 +8,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from rivulet.functions.text import tokenize
 from rivulet.operators import custom as X
+from rivulet.plans.custom import custom_fold_by_key
+from rivulet.sources.tables import read_table
 
 
 @pytest.fixture
@@ -52,3 +54,11 @@ def test_fold_by_key_per_window(spark):
     got = sorted((r.w.second, r.folded) for r in
                  X.fold_by_key(df, ["w"], "v", operator.add, 0, LongType()).collect())
     assert got == [(0, 3), (10, 5)]
+
+
+def test_fold_query_takes_windows_with_and_without_keys(spark, sf0001):
+    pairs = read_table(spark, sf0001, "digit_pairs").withColumn("first_id", F.floor(F.col("pair_id") / 50) * 50)
+    for keys in ([], ["a"]):
+        got = custom_fold_by_key(spark, sf0001, keys=keys, window=50)
+        want = pairs.groupBy(*keys, "first_id").agg(F.sum("b"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -75,3 +75,22 @@ def test_keyed_stream_writes_only_changes(spark, sf0001, tmp_path, monkeypatch):
         changed = spark.read.parquet(f"{root}/changes/batch_id={part}")
         assert changed.count() == writes.filter(F.col("write_id") % 5 == part).select("uuid").distinct().count()
     assert sorted(os.listdir(root / "tables")) == ["batch_id=1", "batch_id=3"]
+
+
+def test_old_whole_tables_of_a_run_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rivulet.sources.tables.FILES_PER_TRIGGER", 1)
+
+    def count(*numbers):  # Made-up lines, one file and so one micro-batch each.
+        for n in numbers:
+            _land(spark.createDataFrame([(9999, n, "a b")], "port int, s long, line string")
+                  .select("port", F.timestamp_seconds("s").alias("ts"), "line"), tmp_path, "socket_lines")
+        got = lines.running_word_counts(spark, str(tmp_path), output=str(tmp_path / "out"))
+        return {r["word"]: r["count"] for r in got.collect()}
+
+    def kept():
+        return sorted(int(f[9:]) for f in os.listdir(tmp_path / "out") if f.startswith("batch_id="))
+
+    assert count(*range(8)) == {"a": 8, "b": 8}
+    assert kept() == [3, 4, 5, 6, 7]
+    assert count(8) == {"a": 9, "b": 9}
+    assert kept() == [3, 4, 5, 6, 7, 8]  # What an earlier run wrote stays.

@@ -7,10 +7,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from rivulet.functions.delimited import typed
 from rivulet.operators import posts as T
 from rivulet.operators import rides as R
 from rivulet.operators import stations as S
+from rivulet.sources.tables import from_local
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -192,3 +195,11 @@ def test_snapshot_landing_round_trips(spark):
     assert json.loads(bytes(rows[0].message)) == json.loads(body)[0]
     counts = {r.poll_id: r.station_count for r in S.snapshot_counts(snaps).collect()}
     assert counts == {1: 3, 2: None, 3: None, 4: 0, 5: None}
+
+
+def test_number_texts(spark):
+    texts = [" 7", "7.5", "-1e2", "NaN", "0x1p3", "1.5d", "2F", "7 8", ""]
+    df = from_local(spark, [(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.orderBy("i").select(typed(F.col("t"), "float"), typed(F.col("t"), "long")).collect()
+    assert [str(r[0]) for r in got] == ["7.0", "7.5", "-100.0", "nan", *["None"] * 5]
+    assert [r[1] for r in got] == [7, *[None] * 8]
