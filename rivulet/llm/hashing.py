@@ -43,6 +43,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def word_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to words."""
+    return ~_SPACE[data]
+
+
 class Texts:
     """The UTF-8 bytes of a column of texts, end to end; nulls are empty."""
 
@@ -71,6 +76,13 @@ class Texts:
             yield first, last
             first = last
 
+    def part(self, first: int, last: int) -> "Texts":
+        """Some neighbouring texts."""
+        found = Texts(pa.array([], pa.string()))
+        found.bytes = self.bytes[self.bounds[first]:self.bounds[last]]
+        found.bounds = self.bounds[first:last + 1] - self.bounds[first]
+        return found
+
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word hashes, their start and end bytes, and the bounds of each text's words."""
         hashes, starts, ends = [], [], []
@@ -79,7 +91,7 @@ class Texts:
             data = self.bytes[low:high]
             if not len(data):
                 continue
-            word = ~_SPACE[data]
+            word = word_bytes(data)
             opens = word.copy()
             opens[1:] &= ~word[:-1]
             cuts = self.bounds[first:last] - low
