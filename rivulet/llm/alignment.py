@@ -6,9 +6,10 @@ of tokens with equal bytes.  Of two linked tokens one is the ending of the
 other, so the vocabularies alone tell which pairs can occur; a minimal perfect
 hash gives each of them a place in one vector of counts.
 
-The first pass fills such a vector in every task.  The vectors are added up
-in a tree of shuffles.  The second pass aligns the texts again and looks up how
-often each of their links occurs in the whole corpus.
+Texts are encoded once; their ids are kept as a table in the shared folder.
+The first pass over it fills a vector of counts in every task, and the vectors
+are added up in a tree of shuffles.  The second pass aligns the ids again and
+looks up how often each link occurs in the whole corpus.
 """
 
 from __future__ import annotations
@@ -16,24 +17,27 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.bpe import Bpe, Remembered, read_vocabulary
+from rivulet.llm.bpe import Bpe, read_vocabulary
 from rivulet.llm.columns import with_made
 from rivulet.llm.perfect_hash import PerfectHash
 from rivulet.llm.words import documents
-from rivulet.session import ship_package
+from rivulet.session import run_folder, ship_package
 
 PIECES = "piece_bpe_32k.model"
-# Characters of text aligned at a time.
+# The same split pattern as in ``bpe``, in the notation of the quick encoder.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Tokens aligned at a time.
 PART = 1_000_000
 # Vectors travel in slices; so many of them are added up in one task at each level of the tree.
 SLICES, FAN = 16, 64
@@ -51,19 +55,10 @@ class Pieces:
 
     def __setstate__(self, model: bytes) -> None:
         self.model = model
-        self.known = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [self.known.id_to_piece(i) for i in range(len(self.known))]
-        if any("▁" in p.lstrip("▁") for p in pieces):
-            raise ValueError("pieces that go on after a blank are not supported")
-        self.entries = [bytes([int(p[3:5], 16)]) if self.known.is_byte(i) else p.replace("▁", " ").encode()
+        self.encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = map(self.encoder.id_to_piece, range(len(self.encoder)))
+        self.entries = [bytes([int(p[3:5], 16)]) if self.encoder.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.blank = self.known.piece_to_id("▁")
-        self.parts = regex.compile(" *[^ ]+| +")
-        self.seen = Remembered(lambda part: self.known.encode(part[1:]) if part != " " else [self.blank])
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text.  No piece reaches over the start of a blank, so its parts are encoded one by one."""
-        return [i for part in map(self.seen.__getitem__, self.parts.findall(" " + text)) for i in part] if text else []
 
 
 class Vocabularies:
@@ -89,14 +84,38 @@ class Vocabularies:
                     found += [i * scale[0] + j * scale[1] for j in ids[shorter].get(entry[start:], ()) for i in own]
         return np.array(found, np.uint64)
 
-    def split(self, text: str | None) -> tuple[Sequence[int], Sequence[int]]:
-        """Both lists of ids; empty unless both stand for exactly a blank and the text."""
-        whole = (" " + (text or "")).encode()
-        if len(whole) == 1:
+    @cached_property
+    def quick(self) -> tiktoken.Encoding:
+        """An encoder for the first vocabulary, whose merges are in the order of its ids."""
+        ranks = {e: i for i, e in enumerate(self.a.entries) if i not in self.a.added.values()}
+        return tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str | None) -> tuple[Sequence[int], Sequence[int]]:
+        """Both lists of ids; empty unless both stand for exactly a blank and the text.
+
+        The first vocabulary has an entry for every byte, so only the second one can fail to.
+        """
+        if not text:
             return (), ()
-        a, b = self.a.encode(" " + text, special=False), self.b.encode(text)
-        same = all(b"".join(map(v.entries.__getitem__, ids)) == whole for v, ids in ((self.a, a), (self.b, b)))
-        return (a, b) if same else ((), ())
+        spaced = " " + text
+        a = self.a.encode(spaced, special=False) if self.a.has_unusual(text) else self.quick.encode_ordinary(spaced)
+        b = self.b.encoder.encode(text)
+        return (a, b) if b"".join(map(self.b.entries.__getitem__, b)) == spaced.encode() else ((), ())
+
+
+def encode_both(df: DataFrame, vocabularies: Vocabularies, text: str = "text") -> DataFrame:
+    """Adds ``ids_a`` and ``ids_b``: the ids of every text in either vocabulary."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabularies)
+
+    def make(texts: pa.Array) -> list[pa.Array]:
+        found: tuple[list, list] = ([], [])
+        for text in texts:
+            for out, ids in zip(found, shared.value.encode(text.as_py()), strict=True):
+                out.append(np.array(ids, np.int32))
+        return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
+                                         pa.array(np.concatenate(ids or [[]]), pa.int32())) for ids in found]
+
+    return with_made(df, [text], {"ids_a": "array<int>", "ids_b": "array<int>"}, make)
 
 
 class Aligned(NamedTuple):
@@ -105,42 +124,38 @@ class Aligned(NamedTuple):
     ids: tuple[np.ndarray, np.ndarray]
     bounds: tuple[np.ndarray, np.ndarray]
     links: tuple[np.ndarray, np.ndarray]
-    pairs: np.ndarray
-
-
-def _align(texts: pa.Array, shared: Vocabularies) -> Iterator[Aligned]:
-    """Alignments of about ``PART`` characters at a time."""
-    waiting, size = [], 0
-    for i, text in enumerate(texts):
-        text = text.as_py()
-        waiting.append(shared.split(text))
-        size += len(text or "")
-        if size >= PART or i == len(texts) - 1:
-            ids = tuple(np.array([x for pair in waiting for x in pair[k]], np.int64) for k in (0, 1))
-            bounds = tuple(np.cumsum([0, *(len(pair[k]) for pair in waiting)]) for k in (0, 1))
-            ends = [np.cumsum(s[x]) for s, x in zip(shared.sizes, ids, strict=True)]
-            place = np.searchsorted(ends[1], ends[0])
-            # Texts have equal bytes in both vocabularies, so ends of different texts never meet.
-            first = np.flatnonzero(ends[1][place] == ends[0]) if len(place) else place
-            links = first, place[first]
-            pairs = ids[0][links[0]] * len(shared.b.entries) + ids[1][links[1]]
-            yield Aligned(ids, bounds, links, shared.pairs.places(pairs.astype(np.uint64)))
-            waiting, size = [], 0
-
-
-def count_links(df: DataFrame, vocabularies: Vocabularies, text: str = "text") -> np.ndarray:
-    """How often each pair of tokens is linked in the whole table, by its place in ``vocabularies.pairs``.
+    places: np.ndarray
+
+
+def align(ids_a: pa.ListArray, ids_b: pa.ListArray, known: Vocabularies) -> Iterator[Aligned]:
+    """Alignments of some texts at a time, so that memory stays bounded by them or by one long text."""
+    offsets = [x.offsets.to_numpy().astype(np.int64) for x in (ids_a, ids_b)]
+    first = 0
+    while first < len(ids_a):
+        last = max(first + 1, int(np.searchsorted(offsets[0], offsets[0][first] + PART, "right")) - 1)
+        ids = tuple(x.values.to_numpy()[o[first]:o[last]] for x, o in zip((ids_a, ids_b), offsets, strict=True))
+        ends = [np.cumsum(s[x]) for s, x in zip(known.sizes, ids, strict=True)]
+        # Each text has as many bytes in either vocabulary, so ends of different texts never meet.
+        place = np.searchsorted(ends[1], ends[0])
+        at = np.flatnonzero(ends[1][place] == ends[0]) if len(place) else place
+        pairs = ids[0][at].astype(np.uint64) * np.uint64(len(known.b.entries)) + ids[1][place[at]].astype(np.uint64)
+        yield Aligned(ids, tuple(o[first:last + 1] - o[first] for o in offsets), (at, place[at]), known.pairs.places(pairs))
+        first = last
+
+
+def count_links(encoded: DataFrame, vocabularies: Vocabularies) -> np.ndarray:
+    """How often each pair of tokens is linked in a table of ids, by its place in ``vocabularies.pairs``.
 
     The result is as long as the number of possible pairs, whatever the table's size.
     """
-    ship_package(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(vocabularies)
+    ship_package(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabularies)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(shared.value.pairs), np.int64)
         for batch in batches:
-            for part in _align(batch.column(0), shared.value):
-                total += np.bincount(part.pairs, minlength=len(total))
+            for part in align(*batch.columns, shared.value):
+                total += np.bincount(part.places, minlength=len(total))
         slices = [s.tobytes() for s in np.array_split(total, SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()] * SLICES, pa.int32()),
                                           pa.array(range(SLICES), pa.int32()), pa.array(slices, pa.binary())],
@@ -155,7 +170,7 @@ def count_links(df: DataFrame, vocabularies: Vocabularies, text: str = "text") -
         yield pa.RecordBatch.from_arrays([pa.array([first[0]], pa.int32()), pa.array([first[1]], pa.int32()),
                                           pa.array([total.tobytes()], pa.binary())], names=["task", "slice", "counts"])
 
-    vectors = df.select(text).mapInArrow(count, VECTORS)
+    vectors = encoded.select("ids_a", "ids_b").mapInArrow(count, VECTORS)
     branches = vectors.groupBy((F.col("task") % FAN).alias("branch"), "slice").applyInArrow(add, VECTORS)
     rows = branches.groupBy("slice").applyInArrow(add, VECTORS).collect()
     slices = [np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.slice)]
@@ -164,7 +179,9 @@ def count_links(df: DataFrame, vocabularies: Vocabularies, text: str = "text") -
 
 def _groups(part: Aligned, names: list[str], size_a: int, size_b: int) -> Iterator[str]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``: ids of the first vocabulary, then of the second."""
-    last = [np.isin(np.arange(len(ids)), at, assume_unique=True) for ids, at in zip(part.ids, part.links, strict=True)]
+    last = [np.zeros(len(ids), bool) for ids in part.ids]
+    for marks, at in zip(last, part.links, strict=True):
+        marks[at] = True
     # Groups that are over before each token.
     group = [np.cumsum(x) - x for x in last]
     over = [np.append(0, at + 1) for at in part.links]
@@ -176,28 +193,32 @@ def _groups(part: Aligned, names: list[str], size_a: int, size_b: int) -> Iterat
         yield "".join(map(names.__getitem__, merged[low:high].tolist()))[:-1]
 
 
-def with_alignment(df: DataFrame, vocabularies: Vocabularies, text: str = "text") -> DataFrame:
-    """Adds how the tokens of every text align, and how common its links are in the whole table.
+def token_alignment(df: DataFrame, vocabularies: Vocabularies, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """How the tokens of every text align, and how common its links are in the whole table.
 
-    ``n_a`` and ``n_b`` count tokens, ``n_groups`` groups, ``n_links`` links;
-    ``n_best`` those links that are the most frequent one of their second token
-    (ties included), ``count_sum`` their summed frequency; ``groups`` lists the
-    ids.  Null and empty texts, and texts that a vocabulary cannot give back
-    byte by byte, have no tokens.  Existing columns of these names are replaced.
-    The table is read twice.
+    Returns the key, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links``,
+    ``n_best`` (links that are the most frequent one of their second token, ties
+    included), ``count_sum`` (summed frequency of the links) and ``groups``, which
+    lists the ids.  Null and empty texts, and texts that a vocabulary cannot
+    give back byte by byte, have no tokens.  Rows of equal key stay apart.
     """
-    total = count_links(df, vocabularies, text)
+    spark = df.sparkSession
+    folder = run_folder(spark, "token_alignment")
+    encode_both(df.select(F.col(f"`{key}`").alias("_key"), text), vocabularies, text).select(
+        "_key", "ids_a", "ids_b").write.parquet(folder)
+    encoded = spark.read.parquet(folder)
+    total = count_links(encoded, vocabularies)
     size_a, size_b = len(vocabularies.a.entries), len(vocabularies.b.entries)
     best = np.zeros(size_b, np.int64)
     np.maximum.at(best, (vocabularies.pairs.keys % np.uint64(size_b)).astype(np.int64), total)
-    shared = df.sparkSession.sparkContext.broadcast((vocabularies, total, best))
+    shared = spark.sparkContext.broadcast((vocabularies, total, best))
     columns = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
-    def make(texts: pa.Array) -> list[pa.Array]:
+    def make(ids_a: pa.ListArray, ids_b: pa.ListArray) -> list[pa.Array]:
         known, total, best = shared.value
         numbers, groups = [np.zeros((len(columns), 0), np.int64)], []
-        for part in _align(texts, known):
-            times = total[part.pairs]
+        for part in align(ids_a, ids_b, known):
+            times = total[part.places]
             cuts = np.searchsorted(part.links[0], part.bounds[0])
             links = np.diff(cuts)
             sums = [np.diff(np.append(0, np.cumsum(x))[cuts]) for x in (times == best[part.ids[1][part.links[1]]], times)]
@@ -205,7 +226,8 @@ def with_alignment(df: DataFrame, vocabularies: Vocabularies, text: str = "text"
             groups += _groups(part, known.names, size_a, size_b)
         return [*(pa.array(n, pa.int64()) for n in np.concatenate(numbers, axis=1)), pa.array(groups, pa.string())]
 
-    return with_made(df, [text], dict.fromkeys(columns, "long") | {"groups": "string"}, make)
+    found = with_made(encoded, ["ids_a", "ids_b"], dict.fromkeys(columns, "long") | {"groups": "string"}, make)
+    return found.select(F.col("_key").alias(key), *columns, "groups")
 
 
 def read_vocabularies(folder: str | None = None) -> Vocabularies:
@@ -216,6 +238,6 @@ def read_vocabularies(folder: str | None = None) -> Vocabularies:
 
 def document_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How two vocabularies cut every document, with a digest of the aligned groups."""
-    rows = with_alignment(documents(spark, data_dir, "doc_id", "text"), read_vocabularies(tokenizer_dir))
+    rows = token_alignment(documents(spark, data_dir, "doc_id", "text"), read_vocabularies(tokenizer_dir))
     return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))

@@ -16,11 +16,10 @@ import os
 import re
 import unicodedata
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -29,10 +28,10 @@ from rivulet.llm.columns import with_made
 from rivulet.llm.words import documents
 
 VOCABULARY = "byte_bpe_50k.json"
-# How byte-level vocabularies cut a text into words.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level vocabularies cut a text into words: letters, digits, other signs, white space.
+SPLIT = re.compile(r"'(?:[sdmt]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # Words remembered with their symbols in every Python worker, and their greatest length.
-REMEMBERED, REMEMBERED_LENGTH = 300_000, 32
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 32
 
 
 def byte_letters() -> dict[str, int]:
@@ -43,16 +42,17 @@ def byte_letters() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Results of ``make`` by argument, for short arguments and up to a bounded number."""
+    """Results of ``make`` by argument, for short arguments and up to a bounded number.
+
+    The first ones stay: frequent arguments come early.
+    """
 
     def __init__(self, make):
         self.make = make
 
     def __missing__(self, word):
         found = self.make(word)
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
+        if len(word) <= REMEMBERED_LENGTH and len(self) < REMEMBERED:
             self[word] = found
         return found
 
@@ -91,9 +91,8 @@ class Bpe:
         self.first = [ids[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.pattern = regex.compile(SPLIT)
         self.known = Remembered(self.merged)
-        self.unassigned = Remembered(lambda c: unicodedata.category(c) in ("Cn", "Co"))
+        self.unusual = Remembered(lambda c: unicodedata.category(c) in ("Cn", "Co", "Nl", "No") or "\x1c" <= c <= "\x1f")
 
     def merged(self, word: str) -> tuple[int, ...]:
         """The symbols of one word."""
@@ -125,12 +124,16 @@ class Bpe:
     def words(self, text: str) -> list[str]:
         """The words that are encoded on their own.
 
-        Releases of Unicode differ in what kind a character without a settled
-        one is; the vocabulary's own library decides on texts with such characters.
+        Python and the vocabulary's own library disagree on the kind of a few
+        characters: unassigned ones, numbers that are no digits, and some
+        control characters.  The library cuts texts that hold any of them.
         """
-        if not text.isascii() and any(map(self.unassigned.__getitem__, set(text))):
+        if self.has_unusual(text):
             return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-        return self.pattern.findall(text)
+        return SPLIT.findall(text)
+
+    def has_unusual(self, text: str) -> bool:
+        return any(map(self.unusual.__getitem__, set(text)))
 
     def encode(self, text: str | None, special: bool = True) -> list[int]:
         """Ids of a text; with ``special``, the names of special tokens in it become those tokens."""
@@ -174,7 +177,9 @@ def decoded(df: DataFrame, bpe: Bpe, ids: str = "ids", name: str = "decoded") ->
     shared = df.sparkSession.sparkContext.broadcast(bpe)
 
     def make(arrays: pa.Array) -> list[pa.Array]:
-        return [pa.array([shared.value.decode(a.as_py() or ()) for a in arrays], pa.string())]
+        arrays = arrays.fill_null([])
+        bounds, numbers = arrays.offsets.to_pylist(), arrays.values.to_numpy()
+        return [pa.array([shared.value.decode(numbers[a:b].tolist()) for a, b in pairwise(bounds)], pa.string())]
 
     return with_made(df, [ids], {name: "string"}, make)
 

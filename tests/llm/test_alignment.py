@@ -54,7 +54,7 @@ def plain(texts):
 
 
 def test_alignment_equals_a_plain_version(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(alignment, "PART", 5000)
+    monkeypatch.setattr(alignment, "PART", 500)
     folder = saved(documents(spark, TEXTS), tmp_path)
     got = {r.doc_id: tuple(r)[1:] for r in alignment.document_alignment(spark, folder).collect()}
     for i, expected in enumerate(plain(TEXTS)):
@@ -62,7 +62,7 @@ def test_alignment_equals_a_plain_version(spark, tmp_path, monkeypatch):
 
 
 def test_empty_table(spark):
-    rows = alignment.with_alignment(documents(spark, ["x"]).limit(0), alignment.read_vocabularies())
+    rows = alignment.token_alignment(documents(spark, ["x"]).limit(0), alignment.read_vocabularies())
     assert rows.count() == 0
 
 
