@@ -15,6 +15,7 @@ looks up how often each link occurs in the whole corpus.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -38,7 +39,7 @@ PIECES = "piece_bpe_32k.model"
 # The same split pattern as in ``bpe``, in the notation of the quick encoder.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Tokens aligned at a time.
-PART = 1_000_000
+PART = 250_000
 # Vectors travel in slices; so many of them are added up in one task at each level of the tree.
 SLICES, FAN = 16, 64
 VECTORS = "task int, slice int, counts binary"
@@ -67,6 +68,7 @@ class Vocabularies:
     def __init__(self, a: Bpe, b: Pieces):
         self.a, self.b = a, b
         self.sizes = [np.array([len(e) for e in v.entries]) for v in (a, b)]
+        self.code = "H" if max(map(len, self.sizes)) <= 1 << 16 else "I"
         self.pairs = PerfectHash(self._endings())
         # How ids are written inside a group and at the end of either half of it.
         self.names = [f"{i}{end}" for v, ends in ((a, ",|"), (b, ",;")) for end in ends for i in range(len(v.entries))]
@@ -104,18 +106,22 @@ class Vocabularies:
 
 
 def encode_both(df: DataFrame, vocabularies: Vocabularies, text: str = "text") -> DataFrame:
-    """Adds ``ids_a`` and ``ids_b``: the ids of every text in either vocabulary."""
+    """Adds ``ids_a`` and ``ids_b``: the ids of every text in either vocabulary, as packed numbers."""
     shared = df.sparkSession.sparkContext.broadcast(vocabularies)
 
     def make(texts: pa.Array) -> list[pa.Array]:
-        found: tuple[list, list] = ([], [])
-        for text in texts:
-            for out, ids in zip(found, shared.value.encode(text.as_py()), strict=True):
-                out.append(np.array(ids, np.int32))
-        return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
-                                         pa.array(np.concatenate(ids or [[]]), pa.int32())) for ids in found]
+        found = [shared.value.encode(text.as_py()) for text in texts]
+        return [pa.array([array(shared.value.code, ids[k]).tobytes() for ids in found], pa.binary()) for k in (0, 1)]
 
-    return with_made(df, [text], {"ids_a": "array<int>", "ids_b": "array<int>"}, make)
+    return with_made(df, [text], {"ids_a": "binary", "ids_b": "binary"}, make)
+
+
+def unpacked(column: pa.BinaryArray, code: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed ones, and the bounds of each row."""
+    width = np.dtype(code).itemsize
+    _, bounds, body = column.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[column.offset:column.offset + len(column) + 1] // width
+    return np.frombuffer(body, code, int(bounds[-1])) if bounds[-1] else np.zeros(0, code), bounds.astype(np.int64)
 
 
 class Aligned(NamedTuple):
@@ -127,13 +133,13 @@ class Aligned(NamedTuple):
     places: np.ndarray
 
 
-def align(ids_a: pa.ListArray, ids_b: pa.ListArray, known: Vocabularies) -> Iterator[Aligned]:
+def align(ids_a: pa.BinaryArray, ids_b: pa.BinaryArray, known: Vocabularies) -> Iterator[Aligned]:
     """Alignments of some texts at a time, so that memory stays bounded by them or by one long text."""
-    offsets = [x.offsets.to_numpy().astype(np.int64) for x in (ids_a, ids_b)]
+    numbers, offsets = zip(*(unpacked(x, known.code) for x in (ids_a, ids_b)), strict=True)
     first = 0
     while first < len(ids_a):
         last = max(first + 1, int(np.searchsorted(offsets[0], offsets[0][first] + PART, "right")) - 1)
-        ids = tuple(x.values.to_numpy()[o[first]:o[last]] for x, o in zip((ids_a, ids_b), offsets, strict=True))
+        ids = tuple(x[o[first]:o[last]] for x, o in zip(numbers, offsets, strict=True))
         ends = [np.cumsum(s[x]) for s, x in zip(known.sizes, ids, strict=True)]
         # Each text has as many bytes in either vocabulary, so ends of different texts never meet.
         place = np.searchsorted(ends[1], ends[0])
@@ -214,7 +220,7 @@ def token_alignment(df: DataFrame, vocabularies: Vocabularies, key: str = "doc_i
     shared = spark.sparkContext.broadcast((vocabularies, total, best))
     columns = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
-    def make(ids_a: pa.ListArray, ids_b: pa.ListArray) -> list[pa.Array]:
+    def make(ids_a: pa.BinaryArray, ids_b: pa.BinaryArray) -> list[pa.Array]:
         known, total, best = shared.value
         numbers, groups = [np.zeros((len(columns), 0), np.int64)], []
         for part in align(ids_a, ids_b, known):

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from rivulet.session import ship_package
 
+# Rows made at a time, to bound the memory of a Python worker.
+ROWS = 1000
+
 
 def with_made(df: DataFrame, inputs: list[str], made: dict[str, str],
               make: Callable[..., list[pa.Array]]) -> DataFrame:
@@ -26,8 +29,8 @@ def with_made(df: DataFrame, inputs: list[str], made: dict[str, str],
                     *[F.lit(None).cast(kind).alias(name) for name, kind in made.items()]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch.columns
+        for part in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            columns = part.columns
             yield pa.RecordBatch.from_arrays([*columns[:len(kept)], *make(*[columns[i] for i in at])], names=out.names)
 
     return df.select(*[F.col(f"`{c}`") for c in sent]).mapInArrow(run, out)
