@@ -2,8 +2,10 @@
 
 Word counts per tumbling window or since the start, line counts and
 integer sums per sliding window, and counts of tokens containing a needle
-such as ``ERROR``.  Every function works on a table and on a stream; the
-gap-free (dense) series are built on tables.
+such as ``ERROR``.  Every function works on a table and on a stream (sliding
+windows of a stream need a watermark and append mode; without one, keep the
+panes and add them up when reading).  The gap-free (dense) series are built on
+tables.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.columns import parse_int
 from rivulet.functions.text import filter_contains, token_array
 from rivulet.operators.ordered import previous_by_key, running_max_before
-from rivulet.operators.windows import duration_seconds, expand_series, last_window_start, windowed
+from rivulet.operators.windows import (duration_seconds, expand_series, last_window_start, pane_totals,
+                                       slide_panes, windowed)
 
 SIZE = "10 seconds"
 SLIDE = "2 seconds"
@@ -36,25 +39,39 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def line_panes(lines: DataFrame, size: str = SIZE, slide: str = SLIDE, ts: str = "ts") -> DataFrame:
+    """Lines per pane of the sliding windows."""
+    return pane_totals(lines.select(ts), ts, size, slide)
+
+
+def number_panes(lines: DataFrame, size: str = SIZE, slide: str = SLIDE, ts: str = "ts") -> DataFrame:
+    """Sum and number of integer lines per pane; other lines skipped."""
+    numbers = lines.select(ts, parse_int("line").alias("n")).filter(F.col("n").isNotNull())
+    return pane_totals(numbers, ts, size, slide, aggs=[F.sum("n").alias("total"), F.count(F.lit(1)).alias("lines")])
+
+
+def token_panes(lines: DataFrame, needle: str = "ERROR", size: str = SIZE, slide: str = SLIDE,
+                ts: str = "ts") -> DataFrame:
+    """Count of each distinct token containing ``needle`` per pane."""
+    return pane_totals(filter_contains(tokens(lines, ts=ts), "word", needle), ts, size, slide, by=["word"])
+
+
 def sliding_line_counts(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
                         ts: str = "ts") -> DataFrame:
     """Lines per sliding window; windows without lines are absent."""
-    return windowed(lines.select(ts), ts, size, slide)
+    return slide_panes(line_panes(lines, size, slide, ts), size, slide)
 
 
 def sliding_number_sums(lines: DataFrame, size: str = SIZE, slide: str = SLIDE,
                         ts: str = "ts") -> DataFrame:
     """Sum and number of integer lines per sliding window; other lines skipped."""
-    numbers = lines.select(ts, parse_int("line").alias("n")).filter(F.col("n").isNotNull())
-    return windowed(numbers, ts, size, slide,
-                    aggs=[F.sum("n").alias("total"), F.count(F.lit(1)).alias("lines")])
+    return slide_panes(number_panes(lines, size, slide, ts), size, slide)
 
 
 def sliding_token_counts(lines: DataFrame, needle: str = "ERROR", size: str = SIZE,
                          slide: str = SLIDE, ts: str = "ts") -> DataFrame:
     """Count of each distinct token containing ``needle`` per sliding window."""
-    hits = filter_contains(tokens(lines, ts=ts), "word", needle)
-    return windowed(hits, ts, size, slide, by=["word"])
+    return slide_panes(token_panes(lines, needle, size, slide, ts), size, slide, by=["word"])
 
 
 def _first_window_start(ts: Column, size: str, slide: str) -> Column:
@@ -86,7 +103,7 @@ def dense_token_counts(lines: DataFrame, needle: str = "ERROR", size: str = SIZE
     """Per token containing ``needle``: every window from its first occurrence
     to the last window holding any line, zeros filled."""
     hits = tokens(lines, ts=ts).filter(F.col("word").contains(needle))
-    sparse = windowed(hits, ts, size, slide, by=["word"])
+    sparse = slide_panes(pane_totals(hits, ts, size, slide, by=["word"]), size, slide, by=["word"])
     firsts = hits.groupBy("word").agg(_first_window_start(F.min(ts), size, slide).alias("first"))
     last = lines.agg(last_window_start(F.max(ts), slide).alias("last"))
     spans = firsts.withColumn("last", last.scalar())
@@ -112,7 +129,7 @@ def error_stretches(lines: DataFrame, needle: str, quiet: str, ts: str = "ts") -
 
 def incidents(stretches: DataFrame, quiet: str, bucket_seconds: int = 86_400) -> DataFrame:
     """Join stretches of errors that follow each other in less than ``quiet``."""
-    marked = previous_by_key(stretches, [], ["first_error"], ["last_error"], bucket_seconds=bucket_seconds)
+    marked = previous_by_key(stretches, [], ["first_error"], ["last_error"])
     follows = F.col("first_error") < F.col("prev_last_error") + F.expr(f"INTERVAL {quiet}")
     starts = marked.withColumn("_start", F.when(~F.coalesce(follows, F.lit(False)), F.col("first_error")))
     named = running_max_before(starts, ["first_error"], "_start", "_incident", bucket_seconds)

@@ -74,11 +74,22 @@ def _ride_side(rides: DataFrame) -> DataFrame:
 def interval_join(fares: DataFrame, rides: DataFrame, within: str = "2 hours") -> DataFrame:
     """Fares joined to rides on ride id with ``start < end <= start + within``.
 
-    Repeated rows on either side multiply.  The equality on the ride id
-    is the shuffle key; the time bounds are evaluated per key.
+    Repeated rows on either side multiply.  Time is cut into stretches of
+    ``within``: a ride that ends in one can only match fares that start in it
+    or in the one before.  Every fare goes to these two, and both sides are
+    shuffled by ride id and stretch, so a ride id with very many messages is
+    compared stretch by stretch, in many tasks.  On streams the ride id alone is
+    the key, which keeps each fare in the state once.
     """
     f, r = _fare_side(fares), _ride_side(rides)
-    return f.join(r, _match_condition(f, r, within), "inner").select(*MATCH_COLUMNS)
+    condition = _match_condition(f, r, within)
+    if not f.isStreaming:
+        span = duration_seconds(within) * 1_000_000
+        stretch = F.floor(F.unix_micros("startTime") / span)
+        f = f.withColumn("_fare_stretch", F.explode(F.array(stretch, stretch + 1)))
+        r = r.withColumn("_stretch", F.floor(F.unix_micros("endTime") / span))
+        condition = _match_condition(f, r, within) & (f["_fare_stretch"] == r["_stretch"])
+    return f.join(r, condition, "inner").select(*MATCH_COLUMNS)
 
 
 def unmatched_rides(rides: DataFrame, fares: DataFrame, within: str = "2 hours") -> DataFrame:

@@ -8,6 +8,7 @@ row lands in five windows.  The same functions run on tables and streams.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,26 @@ def windowed(df: DataFrame, ts: str, size: str, slide: str | None = None,
                           F.col("window.end").alias("window_end"), *names)
 
 
+def pane_totals(df: DataFrame, ts: str, size: str, slide: str, by: Sequence[str] = (),
+                aggs: Sequence[Column] | None = None) -> DataFrame:
+    """Aggregate per pane: the stretches between all starts and ends of sliding windows.
+
+    Every row belongs to one pane, so none is copied for the windows that
+    overlap.  ``pane`` is the pane's last instant; :func:`slide_panes` adds panes
+    up to windows, which takes aggregates that add up: counts and sums.
+    """
+    width = gcd(duration_seconds(size), duration_seconds(slide))
+    aggs = list(aggs) if aggs else [F.count(F.lit(1)).alias("count")]
+    grouped = df.groupBy(F.window(ts, f"{width} seconds").alias("window"), *by).agg(*aggs)
+    return grouped.select(F.window_time("window").alias("pane"), *[c for c in grouped.columns if c != "window"])
+
+
+def slide_panes(panes: DataFrame, size: str, slide: str, by: Sequence[str] = ()) -> DataFrame:
+    """Sliding windows from the totals of their panes; columns as :func:`windowed` gives them."""
+    totals = [c for c in panes.columns if c not in ("pane", *by)]
+    return windowed(panes, "pane", size, slide, by, [F.sum(c).alias(c) for c in totals])
+
+
 def duration_seconds(duration: str) -> int:
     """Seconds in a duration such as ``'10 seconds'`` or ``'1 hour'``."""
     amount, unit = duration.split()

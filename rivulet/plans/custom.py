@@ -100,9 +100,15 @@ def custom_fold_by_key(spark: SparkSession, data_dir: str, fn: Callable = operat
 def custom_state_by_key(spark: SparkSession, data_dir: str, port: int = 9999,
                         fn: Callable = add_occurrences, state_type: DataType = LongType(),
                         checkpoint: str | None = None, output: str | None = None,
-                        interval: str | None = None, **source) -> DataFrame:
-    """Caller-defined state per word across the line stream (default: running count)."""
+                        interval: str | None = None, merge: Callable | None = None, **source) -> DataFrame:
+    """Caller-defined state per word across the line stream (default: running count).
+
+    ``merge`` joins two states of a word, so that a word in half of all lines
+    is counted in parts; the running count has one.
+    """
+    if fn is add_occurrences:
+        merge = operator.add
     lines = read_line_stream(spark, capture_dir=data_dir, port=port, **source)
     words = pair_with_one(tokenize(lines, "line", keep_empty=True), "word")
-    states = update_state_by_key(words, ["word"], "one", fn, state_type)
+    states = update_state_by_key(words, ["word"], "one", fn, state_type, merge=merge)
     return update_table(spark, "custom_state_by_key", states, ["word"], checkpoint, output, trigger=every(interval))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.functions.columns import with_constant
 from rivulet.operators.keyed import upsert_by_key
-from rivulet.operators.ordered import number_by_key
+from rivulet.operators.ordered import RANGE_ROWS, number_by_key
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.runner import every, stream_folders
 from rivulet.streaming.upsert import upsert_stream
@@ -39,7 +39,7 @@ def keyed_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_table_upsert_stream(spark: SparkSession, data_dir: str, table_root: str | None = None,
                               checkpoint: str | None = None, interval: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The write log applied as a stream; each micro-batch writes the rows that it changed."""
+    """The write log applied as a stream; each micro-batch rewrites the buckets of keys that it changed."""
     base = read_table(spark, data_dir, "kv_base", COLUMNS)
     writes = stream_table(spark, data_dir, "kv_writes",
                           max_files_per_trigger=max_files_per_trigger).select(*COLUMNS)
@@ -59,7 +59,7 @@ FROM versions WINDOW w AS (PARTITION BY uuid ORDER BY written_at, write_id, src)
 """
 
 
-def keyed_table_history(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+def keyed_table_history(spark: SparkSession, data_dir: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Every version of every key with the time it held, for audits and looking back.
 
     The table as it stood at a time ``t`` is the rows with ``written_at <= t``
@@ -68,5 +68,5 @@ def keyed_table_history(spark: SparkSession, data_dir: str, bucket_seconds: int
     base = with_constant(read_table(spark, data_dir, "kv_base", COLUMNS), "_source", 0)
     writes = read_table(spark, data_dir, "kv_writes", COLUMNS).dropDuplicates(["write_id"])
     versions = base.unionByName(with_constant(writes, "_source", 1))
-    numbered = number_by_key(versions, KEY, [*ORDER, "_source"], "version", "replaced_at", bucket_seconds)
+    numbered = number_by_key(versions, KEY, [*ORDER, "_source"], "version", "replaced_at", range_rows)
     return numbered.select("uuid", "version", "user", "title", "written_at", "write_id", "replaced_at")

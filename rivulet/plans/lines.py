@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import lines as L
 from rivulet.sources.lines import read_line_stream
 from rivulet.sources.tables import read_table
-from rivulet.operators.windows import bound_lateness
+from rivulet.operators.windows import bound_lateness, slide_panes
 from rivulet.streaming.runner import appended_table, complete_table, every, update_table
 
 _WINDOWS_CTE = """
@@ -114,6 +114,17 @@ def _windowed_result(spark: SparkSession, job: str, agg: DataFrame, lateness: st
     return update_table(spark, job, agg, ["window_start", *keys], checkpoint, output, trigger=every(interval))
 
 
+def _sliding_result(spark: SparkSession, job: str, panes: DataFrame, lateness: str | None,
+                    checkpoint: str | None, output: str | None, interval: str | None,
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """The same for sliding windows.  Without a lateness bound the stream keeps and
+    writes panes; they are added up to windows here, when the table is read."""
+    if lateness:
+        return _windowed_result(spark, job, slide_panes(panes, L.SIZE, L.SLIDE, keys), lateness, checkpoint, output, interval)
+    kept = update_table(spark, job, panes, ["pane", *keys], checkpoint, output, trigger=every(interval))
+    return slide_panes(kept, L.SIZE, L.SLIDE, keys)
+
+
 def tumbling_word_counts(spark: SparkSession, data_dir: str, port: int = 9999,
                          checkpoint: str | None = None, output: str | None = None,
                          lateness: str | None = None,
@@ -147,8 +158,8 @@ def sliding_line_counts(spark: SparkSession, data_dir: str, port: int = 9999,
                         lateness: str | None = None,
                         interval: str | None = None, **source) -> DataFrame:
     """Lines per 10-second window sliding every 2 seconds."""
-    agg = L.sliding_line_counts(_stream(spark, data_dir, port, lateness, **source))
-    return _windowed_result(spark, "sliding_line_counts", agg, lateness, checkpoint, output, interval)
+    panes = L.line_panes(_stream(spark, data_dir, port, lateness, **source))
+    return _sliding_result(spark, "sliding_line_counts", panes, lateness, checkpoint, output, interval)
 
 
 def sliding_number_sums(spark: SparkSession, data_dir: str, port: int = 9998,
@@ -156,8 +167,8 @@ def sliding_number_sums(spark: SparkSession, data_dir: str, port: int = 9998,
                         lateness: str | None = None,
                         interval: str | None = None, **source) -> DataFrame:
     """Sum of integer lines per sliding window; other lines are skipped."""
-    agg = L.sliding_number_sums(_stream(spark, data_dir, port, lateness, **source))
-    return _windowed_result(spark, "sliding_number_sums", agg, lateness, checkpoint, output, interval)
+    panes = L.number_panes(_stream(spark, data_dir, port, lateness, **source))
+    return _sliding_result(spark, "sliding_number_sums", panes, lateness, checkpoint, output, interval)
 
 
 def sliding_error_token_counts(spark: SparkSession, data_dir: str, port: int = 9999,
@@ -165,8 +176,8 @@ def sliding_error_token_counts(spark: SparkSession, data_dir: str, port: int = 9
                                output: str | None = None, lateness: str | None = None,
                                interval: str | None = None, **source) -> DataFrame:
     """Count of each distinct token containing the needle per sliding window."""
-    agg = L.sliding_token_counts(_stream(spark, data_dir, port, lateness, **source), needle)
-    return _windowed_result(spark, "sliding_error_token_counts", agg, lateness, checkpoint, output, interval, ["word"])
+    panes = L.token_panes(_stream(spark, data_dir, port, lateness, **source), needle)
+    return _sliding_result(spark, "sliding_error_token_counts", panes, lateness, checkpoint, output, interval, ["word"])
 
 
 def sliding_line_counts_dense(spark: SparkSession, data_dir: str, port: int = 9999) -> DataFrame:

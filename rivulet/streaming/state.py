@@ -7,11 +7,15 @@ checkpointed with the query and restored after a restart.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, LongType, StringType,
                                StructField, StructType)
@@ -116,17 +120,60 @@ def joined_changes(rows: DataFrame, keys: Sequence[str], value: str, order: Sequ
 # Caller-defined state
 # ---------------------------------------------------------------------------
 
+# Keys whose partial states a task holds before it sends them on.
+PARTIAL_STATES = 100_000
+
+
+def _partial_states(stream: DataFrame, keys: Sequence[str], value: str, fn: Callable, state_type: DataType) -> DataFrame:
+    """``fn`` applied to each task's own rows, batch by batch: one partial state per task and key."""
+    schema = StructType([*(stream.schema[k] for k in keys), StructField("_partial", state_type)])
+    shape = to_arrow_schema(schema)
+
+    def table(states: dict) -> pa.Table:
+        columns = zip(*[(*key, state) for key, state in states.items()], strict=True)
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, shape, strict=True)], schema=shape)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict = {}
+        for batch in batches:
+            values = defaultdict(list)
+            for *key, one in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                values[tuple(key)].append(one)
+            for key, ones in values.items():
+                states[key] = fn(ones, states.get(key))
+            if len(states) > PARTIAL_STATES:
+                yield from table(states).to_batches()
+                states = {}
+        if states:
+            yield from table(states).to_batches()
+
+    return stream.select(*keys, value).mapInArrow(fold, schema)
+
+
 def update_state_by_key(stream: DataFrame, keys: Sequence[str], value: str,
                         fn: Callable[[list, object], object], state_type: DataType,
-                        out: str = "state") -> DataFrame:
+                        out: str = "state", merge: Callable[[object, object], object] | None = None) -> DataFrame:
     """Keep ``fn(new_values, previous_state_or_None)`` per key across batches.
 
     ``fn`` is called once per key and micro-batch with that batch's values
     for the key (keys without new rows keep their state untouched).  The
     output has one row per updated key: the keys and the new state; run it
     in update mode.
+
+    With ``merge``, which joins two states of a key into one, a batch is folded
+    in two steps: each task folds its own rows, some thousand at a time, and
+    only the partial states meet at the key.  A key that holds half of all rows
+    is then never gathered.  Without it all of a batch's values for a key form
+    one list, as functions that must see them together need.
     """
     ship_package(stream.sparkSession)
+    step = fn
+    if merge is not None:
+        stream, value = _partial_states(stream, keys, value, fn, state_type), "_partial"
+
+        def step(partials: list, previous):
+            return reduce(merge, partials if previous is None else [previous, *partials])
+
     key_fields = [f for f in stream.schema.fields if f.name in keys]
     out_schema = StructType(key_fields + [StructField(out, state_type)])
     state_schema = StructType([StructField("value", state_type)])
@@ -136,7 +183,7 @@ def update_state_by_key(stream: DataFrame, keys: Sequence[str], value: str,
         for pdf in batches:
             values.extend(row["value"] for row in pdf["_boxed"])
         previous = state.get[0] if state.exists else None
-        new = fn(values, previous)
+        new = step(values, previous)
         state.update((new,))
         yield pd.DataFrame([(*key, new)], columns=[*keys, out])
 

@@ -1,11 +1,12 @@
-"""Continuous keyed upserts: each micro-batch adds the rows that it changed.
-
-Batch ``n`` writes the newest row of every key it touches to
-``<root>/changes/batch_id=<n>``.  Every ``TABLE_EVERY`` batches the whole
-table is written to ``<root>/tables/batch_id=<n>``, so that a reader merges
-the newest whole table with a bounded number of changes.  A batch repeated
-after a restart rewrites its own folders with the same rows; the base table
-and earlier versions are never overwritten.
+"""Continuous keyed upserts into a table cut into buckets of keys.
+
+Each micro-batch rewrites only the buckets whose keys it touches, into
+``<root>/buckets/batch_id=<n>/_bucket=<b>``, and then notes in
+``<root>/versions/batch_id=<n>`` which batch holds the newest copy of every
+bucket.  A reader takes the newest such note, so it always sees a whole table
+after whole micro-batches, and reads each row once.  A batch repeated after a
+restart rewrites its own folders with the same rows; the base table and
+earlier versions are never overwritten.
 """
 
 from __future__ import annotations
@@ -13,42 +14,71 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators.keyed import upsert_by_key
-from rivulet.streaming.runner import batch_folder, batch_ids, newest_finished, run_to_end
+from rivulet.streaming.runner import batch_folder, newest_finished, run_to_end
+
+# Buckets of a table: about as many parts of it can be rewritten on their own.
+BUCKETS = 64
+
+
+def _version(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
+    """The batch that wrote each bucket last, by bucket; one entry per bucket."""
+    newest = newest_finished(spark, f"{root}/versions", before=before)
+    if newest is None:
+        return {}
+    return {r.bucket: r.written for r in spark.read.parquet(batch_folder(f"{root}/versions", newest)).collect()}
+
+
+def _read(spark: SparkSession, base: DataFrame, root: str, version: dict[int, int]) -> DataFrame:
+    folders = [f"{batch_folder(f'{root}/buckets', n)}/_bucket={b}" for b, n in sorted(version.items())]
+    return spark.read.schema(base.schema).parquet(*folders) if folders else base.limit(0)
 
-TABLE_EVERY = 50
 
+def _store(spark: SparkSession, rows: DataFrame, root: str, batch_id: int, keys: Sequence[str], buckets: int,
+           version: dict[int, int], touched: Sequence[int]) -> None:
+    """Writes the touched buckets and then the note that makes them current."""
+    (rows.withColumn("_bucket", _bucket(keys, buckets)).repartition("_bucket").sortWithinPartitions("_bucket")
+     .write.mode("overwrite").partitionBy("_bucket").parquet(batch_folder(f"{root}/buckets", batch_id)))
+    entries = sorted((version | dict.fromkeys(touched, batch_id)).items())
+    (spark.createDataFrame(entries, "bucket int, written long").coalesce(1)
+     .write.mode("overwrite").parquet(batch_folder(f"{root}/versions", batch_id)))
 
-def current_version(spark: SparkSession, base: DataFrame, root: str, keys: Sequence[str],
-                    order: Sequence[str], until: int | None = None) -> DataFrame:
-    """The table after all batches (up to ``until`` if given)."""
-    def upto(n: int) -> bool:
-        return until is None or n <= until
 
-    tables, changes = f"{root}/tables", f"{root}/changes"
-    whole = newest_finished(spark, tables, before=until)
-    if whole is not None:
-        base = spark.read.schema(base.schema).parquet(batch_folder(tables, whole))
-    later = [n for n in batch_ids(spark, changes) if upto(n) and (whole is None or n > whole)]
-    if not later:
-        return base
-    changed = spark.read.schema(base.schema).parquet(*[batch_folder(changes, n) for n in later])
-    return upsert_by_key(base, changed, keys, order)
+def _bucket(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _touched(rows: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    return [r[0] for r in rows.select(_bucket(keys, buckets)).distinct().collect()]
+
+
+def current_version(spark: SparkSession, base: DataFrame, root: str, until: int | None = None) -> DataFrame:
+    """The table after all batches (up to ``until`` if given); ``base`` before the first one."""
+    version = _version(spark, root, None if until is None else until + 1)
+    return _read(spark, base, root, version) if version else base
 
 
 def upsert_stream(spark: SparkSession, base: DataFrame, writes: DataFrame, root: str,
                   checkpoint: str, keys: Sequence[str], order: Sequence[str],
-                  trigger: dict | None = None) -> DataFrame:
-    """Merge the write stream into ``base`` batch by batch; return the final table."""
+                  trigger: dict | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Merge the write stream into ``base`` batch by batch; return the final table.
+
+    The base table is copied into buckets once, before the first batch; keep
+    ``buckets`` the same for the lifetime of ``root``.
+    """
     root = root.rstrip("/")
+    if not _version(spark, root):
+        _store(spark, base, root, -1, keys, buckets, {}, _touched(base, keys, buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = upsert_by_key(base.limit(0), batch, keys, order, base.columns)
-        newest.write.mode("overwrite").parquet(batch_folder(f"{root}/changes", batch_id))
-        if (batch_id + 1) % TABLE_EVERY == 0:
-            table = current_version(spark, base, root, keys, order, until=batch_id)
-            table.write.mode("overwrite").parquet(batch_folder(f"{root}/tables", batch_id))
+        newest = upsert_by_key(base.limit(0), batch, keys, order, base.columns).persist()
+        if touched := _touched(newest, keys, buckets):
+            version = _version(spark, root, before=batch_id)
+            current = _read(spark, base, root, {b: version[b] for b in touched if b in version})
+            _store(spark, upsert_by_key(current, newest, keys, order), root, batch_id, keys, buckets, version, touched)
+        newest.unpersist()
 
     run_to_end(writes, checkpoint, mode="append", handler=merge, trigger=trigger)
-    return current_version(spark, base, root, keys, order)
+    return current_version(spark, base, root)

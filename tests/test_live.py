@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import archive, keyed, lines
 from rivulet.sources.tables import read_table
+from rivulet.streaming import runner
 from rivulet.streaming.archive import COLUMNS, MESSAGE
 
 
@@ -62,19 +63,39 @@ def test_archive_holds_each_message_once(spark, odd_dir, tmp_path, monkeypatch):
         assert same.count() == 0
 
 
-def test_keyed_stream_writes_only_changes(spark, sf0001, tmp_path, monkeypatch):
-    monkeypatch.setattr("rivulet.streaming.upsert.TABLE_EVERY", 2)
+def test_keyed_stream_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "kv_base").write.parquet(f"{tmp_path}/kv_base.parquet")
-    writes = read_table(spark, sf0001, "kv_writes")
-    root = tmp_path / "table"
-    for part in range(5):
-        _land(writes.filter(F.col("write_id") % 5 == part), tmp_path, "kv_writes")
+    writes, root = read_table(spark, sf0001, "kv_writes"), tmp_path / "table"
+    few = writes.select("uuid").distinct().orderBy("uuid").limit(2)
+    parts = [writes.filter(F.col("write_id") % 2 == 0), writes.join(few, "uuid", "left_semi").select(*writes.columns),
+             writes.limit(0), writes.filter(F.col("write_id") % 2 == 1)]
+    for part in parts:
+        _land(part, tmp_path, "kv_writes")
         table = keyed.keyed_table_upsert_stream(spark, str(tmp_path), str(root))
         merged = keyed.keyed_table_upsert(spark, str(tmp_path))
         assert sorted(map(str, table.collect())) == sorted(map(str, merged.collect()))
-        changed = spark.read.parquet(f"{root}/changes/batch_id={part}")
-        assert changed.count() == writes.filter(F.col("write_id") % 5 == part).select("uuid").distinct().count()
-    assert sorted(os.listdir(root / "tables")) == ["batch_id=1", "batch_id=3"]
+    rewritten = [len([f for f in os.listdir(root / "buckets" / f"batch_id={n}") if f.startswith("_bucket=")]) for n in (-1, 0, 1)]
+    assert min(rewritten[:2]) > 30 and rewritten[2] <= 2
+
+
+def test_changelog_is_merged_in_runs(spark, tmp_path, monkeypatch):
+    """Twelve made-up batches; some keys are deleted, and one merge is cut off before its end."""
+    monkeypatch.setattr(runner, "MERGED", 3)
+    out, schema, want = str(tmp_path), "k int, v int, gone boolean", {}
+    for n in range(12):
+        rows = [(k, 100 * n + k, (k + n) % 5 == 0) for k in range(n % 3, 20, 3)]
+        df = spark.createDataFrame(rows, schema)
+        runner.write_batches(out)(df, n)
+        runner.merge_changes(spark, out, ["k"], df.schema, n)
+        if n == 8:  # As if the writer had stopped in the middle of the last merge.
+            os.remove(tmp_path / "_merged" / "width=9" / "last=8" / "_SUCCESS")
+            assert len(runner.runs_to_read(spark, out)) == 3
+        if n == 9:
+            runner.merge_changes(spark, out, ["k"], df.schema, 8)
+        want |= {k: None if gone else v for k, v, gone in rows}
+        got = runner.read_changelog(spark, out, ["k"], df.schema, deleted="gone").collect()
+        assert {r.k: r.v for r in got} == {k: v for k, v in want.items() if v is not None}, n
+    assert runner.runs_to_read(spark, out) == [(3, 11), (9, 8)]
 
 
 def test_old_whole_tables_of_a_run_are_removed(spark, tmp_path, monkeypatch):

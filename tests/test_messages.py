@@ -156,13 +156,13 @@ def reading(contract, number, stands, address="addr"):
 STATION_CASE = [("A", 1, 10), ("A", 1, 10), ("B", 1, 4), ("A", 1, 13), ("A", 1, 11), ("B", 1, 4)]
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 60])
-def test_station_changes_case(spark, bucket_seconds):
+@pytest.mark.parametrize("range_rows", [1, 60])
+def test_station_changes_case(spark, range_rows):
     msgs = envelope(spark, [reading(*r) for r in STATION_CASE], step_s=1)
     readings = S.valid_readings(S.parse_readings(msgs)).select(
         *S.STATION, *S.ORDER, "address", "available_bike_stands")
     deltas = S.value_changes(readings, S.STATION, "available_bike_stands", S.ORDER,
-                             bucket_seconds=bucket_seconds)
+                             range_rows=range_rows)
     lines = [r.line for r in S.change_lines(deltas).orderBy("offset").collect()]
     assert lines == ["+3 addr (A)", "-2 addr (A)"]
     latest = {(r.contract_name, r.number): r.available_bike_stands

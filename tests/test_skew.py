@@ -6,10 +6,13 @@ import random
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from rivulet.operators import ordered
 from rivulet.operators.keyed import upsert_by_key
-from rivulet.operators.rides import reconcile
+from rivulet.operators.rides import interval_join, reconcile
+from rivulet.streaming.runner import update_table
+from rivulet.streaming.state import update_state_by_key
 
 
 def _rows(n: int = 9000, seed: int = 7):
@@ -26,15 +29,30 @@ def _rows(n: int = 9000, seed: int = 7):
 def test_hot_key_lag_is_exact_and_split(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, ts timestamp, p int, o long, v long")
-    got = ordered.previous_by_key(df, ["k"], ["ts", "p", "o"], ["v"], bucket_seconds=300)
+    got = ordered.previous_by_key(df, ["k"], ["ts", "p", "o"], ["v"], range_rows=100)
     pdf = pd.DataFrame(rows, columns=["k", "ts", "p", "o", "v"]).sort_values(["k", "ts", "p", "o"])
     pdf["prev_v"] = pdf.groupby("k")["v"].shift(1)
     want = {(r.o, None if pd.isna(r.prev_v) else int(r.prev_v)) for r in pdf.itertuples()}
     assert {(r.o, r.prev_v) for r in got.select("o", "prev_v").collect()} == want
 
-    groups = (df.withColumn("b", F.floor(F.unix_seconds("ts") / 300))
-              .groupBy("k", "b").count().filter("k = 'hot'").collect())
-    assert len(groups) >= 60 and max(g["count"] for g in groups) < 3000 / 20
+    groups = ordered.in_ranges(df, ["k"], "ts", 100)[0].groupBy("k", "_bucket").count().collect()
+    hot = [g["count"] for g in groups if g.k == "hot"]
+    assert 25 <= len(hot) <= 31 and max(hot) < 130 and len(groups) - len(hot) == 200
+
+
+def test_sparse_and_bursty_keys_are_cut_by_rows(spark):
+    """Rows hours apart, and a key that has half of its rows within a minute."""
+    start = dt.datetime(2026, 3, 2)
+    rows = [("sparse", start + dt.timedelta(hours=i), i) for i in range(2000)]
+    rows += [("burst", start + (dt.timedelta(hours=i) if i % 2 else dt.timedelta(hours=900, seconds=i / 40)), i)
+             for i in range(2000)] + [(None, None, 0)] * 500
+    df = spark.createDataFrame(rows, "k string, ts timestamp, o long").repartition(7)
+    cut, split = ordered.in_ranges(df, ["k"], "ts", 100)
+    found = {k: [g["count"] for g in cut.groupBy("k", "_bucket").count().collect() if g.k == k] for k in ("sparse", "burst")}
+    assert split and len(found["sparse"]) == 20 and max(found["sparse"]) <= 120
+    # Half of the burst's rows share one entry of the histogram.
+    assert len(found["burst"]) >= 10 and sum(found["burst"]) == 2000
+    assert cut.filter("k IS NULL").select("_bucket").distinct().count() == 1
 
 
 def test_hot_key_running_max_is_exact(spark):
@@ -110,7 +128,7 @@ def test_hot_key_runs_join_across_buckets(spark):
         held = pdf["v"] > above
         run = ((held != held.shift()) | (pdf["k"] != pdf["k"].shift())).cumsum()
         want = sorted((g["k"].iloc[0], g["ts"].iloc[0], g["ts"].iloc[-1], len(g)) for _, g in pdf[held].groupby(run[held]))
-        got = ordered.runs_by_key(df, ["k"], ["ts", "p", "o"], F.col("v") > above, bucket_seconds=60)
+        got = ordered.runs_by_key(df, ["k"], ["ts", "p", "o"], F.col("v") > above, range_rows=70)
         assert sorted(map(tuple, got.collect())) == want
 
 
@@ -120,5 +138,40 @@ def test_hot_key_numbering_is_exact(spark):
     pdf = pd.DataFrame(rows, columns=["k", "ts", "p", "o", "v"]).sort_values(["k", "ts", "p", "o"])
     pdf["position"], pdf["following"] = pdf.groupby("k").cumcount() + 1, pdf.groupby("k")["ts"].shift(-1)
     want = {(r.o, r.position, None if pd.isna(r.following) else r.following) for r in pdf.itertuples()}
-    got = ordered.number_by_key(df, ["k"], ["ts", "p", "o"], bucket_seconds=300)
+    got = ordered.number_by_key(df, ["k"], ["ts", "p", "o"], range_rows=100)
     assert {tuple(r) for r in got.select("o", "position", "following").collect()} == want
+
+
+def test_hot_ride_id_joins_stretch_by_stretch(spark):
+    """A third of all made-up messages share one ride id."""
+    rnd, start = random.Random(5), dt.datetime(2026, 3, 2)
+
+    def side(n):
+        return [(0 if i % 3 == 0 else rnd.randrange(300), start + dt.timedelta(minutes=rnd.randrange(4 * 24 * 60)), i)
+                for i in range(n)]
+
+    fares, rides = side(900), side(900)
+    f = spark.createDataFrame(fares, "rideId long, startTime timestamp, tip long").withColumn("totalFare", F.lit(1.0))
+    r = spark.createDataFrame(rides, "rideId long, endTime timestamp, driverId long").select(
+        "*", *[F.lit(1).alias(c) for c in ("taxiId", "startLon", "startLat", "endLon", "endLat")])
+    hours = dt.timedelta(hours=2)
+    want = sorted((t, d) for k, s, t in fares for q, e, d in rides if k == q and s < e <= s + hours)
+    assert sorted((x.tip, x.driverId) for x in interval_join(f, r).collect()) == want and len(want) > 1000
+
+
+def test_hot_word_is_folded_in_parts(spark, tmp_path):
+    """No call sees more than one Arrow batch of a word that makes up half of the stream."""
+    words = spark.range(0, 40_000, 1, 4).select(F.when(F.col("id") % 2 == 0, "hot").otherwise(
+        F.concat(F.lit("w"), F.col("id") % 50)).alias("word"), F.lit(1).alias("one"))
+    words.write.parquet(f"{tmp_path}/words")
+
+    def largest(values, previous):
+        total, most = (0, 0) if previous is None else map(int, previous)
+        return [total + len(values), max(most, len(values))]
+
+    stream = spark.readStream.schema(words.schema).parquet(f"{tmp_path}/words")
+    for merge in (None, lambda a, b: [int(a[0] + b[0]), int(max(a[1], b[1]))]):
+        states = update_state_by_key(stream, ["word"], "one", largest, ArrayType(LongType()), merge=merge)
+        got = {r.word: r.state for r in update_table(spark, "words", states, ["word"]).collect()}
+        assert got["hot"][0] == 20_000 and got["w1"][0] == 800 and len(got) == 26
+        assert (got["hot"][1] == 20_000) == (merge is None)

@@ -7,7 +7,7 @@ from rivulet.functions.columns import parse_int
 from rivulet.operators import corpus as C
 from rivulet.operators import distribution as D
 from rivulet.operators import lines as L
-from rivulet.operators import setops, stats
+from rivulet.operators import setops, stats, windows
 from rivulet.plans.corpus import word_report
 from rivulet.sources.tables import random_int_table
 
@@ -146,3 +146,14 @@ def test_approx_vocabulary_within_ten_percent(spark, sf001):
     exact = {r.book: r.vocabulary for r in corpus_size_summary(spark, sf001).collect()}
     for r in approx_vocabulary_size(spark, sf001).collect():
         assert abs(r.vocabulary_estimate - exact[r.book]) <= 0.1 * exact[r.book]
+
+
+def test_panes_hold_each_row_once_and_add_up_to_windows(spark):
+    """Also when the window is no multiple of the slide; the rows are made up."""
+    rows = spark.range(500).select(F.timestamp_micros(F.col("id") * 777_000).alias("ts"), (F.col("id") % 3).alias("k"))
+    for size, slide in (("10 seconds", "2 seconds"), ("9 seconds", "6 seconds")):
+        panes = windows.pane_totals(rows, "ts", size, slide, ["k"])
+        assert panes.agg(F.sum("count")).first()[0] == 500
+        got = windows.slide_panes(panes, size, slide, ["k"])
+        want = windows.windowed(rows, "ts", size, slide, ["k"])
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
