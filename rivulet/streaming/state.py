@@ -1,4 +1,4 @@
-"""Per-key state carried across micro-batches with ``applyInPandasWithState``.
+"""Per-key state carried across micro-batches.
 
 Rows are grouped by key, so one key's history is always handled by one
 state owner, whichever task or executor runs it; the state store is
@@ -7,113 +7,146 @@ checkpointed with the query and restored after a restart.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, DataType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
+from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType
 
-from rivulet.session import ship_package
+from rivulet.session import RECOMMENDED_CONF, ship_package
 
 # ---------------------------------------------------------------------------
 # Change detection with late arrivals
 # ---------------------------------------------------------------------------
 
-_BUFFER = StructType([
-    StructField("ts", ArrayType(LongType())),
-    StructField("part", ArrayType(LongType())),
-    StructField("off", ArrayType(LongType())),
-    StructField("value", ArrayType(LongType())),
-    StructField("label", ArrayType(StringType())),
-])
+_READING = ["_ts", "_part", "_off", "_value", "_label"]
+_STRETCH = "_ts array<long>, _part array<long>, _off array<long>, _value array<long>, _label array<string>"
 
 
-def _changes(rows: list[tuple]) -> dict:
-    """(part, off) -> (ts, value, label, delta, last) for the first of ``rows``
-    (sorted), with the value of the last one and no delta, and for every
-    reading that differs from its predecessor."""
+def _changes(rows: list[tuple], before: int | None) -> dict[tuple, tuple]:
+    """(part, off) -> (ts, label, delta) of every reading that differs from the one before it;
+    ``before`` is the value ahead of the first of ``rows``, None if there is none."""
     out = {}
-    if rows:
-        ts, part, off, value, label = rows[0]
-        out[(part, off)] = (ts, value, label, None, rows[-1][3])
-    for prev, cur in zip(rows, rows[1:]):
-        if cur[3] != prev[3]:
-            out[(cur[1], cur[2])] = (cur[0], cur[3], cur[4], cur[3] - prev[3], None)
+    for ts, part, off, value, label in rows:
+        if before is not None and value != before:
+            out[part, off] = (ts, label, value - before)
+        before = value
     return out
 
 
-def _change_fn(key_names: Sequence[str]):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        old: list[tuple] = list(zip(*state.get)) if state.exists else []
-        seen = {r[:3] for r in old}
-        fresh = []
-        for pdf in batches:
-            for r in zip(pdf["_ts"], pdf["_part"], pdf["_off"], pdf["_value"], pdf["_label"]):
-                row = (*map(int, r[:4]), r[4] if isinstance(r[4], str) else None)
-                if row[:3] not in seen:  # else a re-read copy
-                    seen.add(row[:3])
-                    fresh.append(row)
-        merged = sorted(old + fresh, key=lambda r: r[:3])
-        before, after = _changes(old), _changes(merged)
-        out = [(*key, ts, *pos, label, value, delta, last, False)
-               for pos, (ts, value, label, delta, last) in after.items()
-               if before.get(pos) != (ts, value, label, delta, last)]
-        out += [(*key, ts, *pos, label, value, delta, last, True)
-                for pos, (ts, value, label, delta, last) in before.items() if pos not in after]
-        state.update(tuple(list(c) for c in zip(*merged)))
-        columns = [*key_names, "_ts", "_part", "_off", "_label", "_value", "delta", "last", "deleted"]
-        yield pd.DataFrame(out, columns=columns).astype({"delta": "Int64", "last": "Int64"})
-    return fn
+class ChangeMonitor(StatefulProcessor):
+    """Finds the changes in each key's readings, with late readings put in order.
+
+    A key's readings are kept by stretch of time, in a map of which only the
+    stretches that a micro-batch touches are read.  A small list holds the last
+    value of every stretch, which is what the first reading of the next one is
+    compared with.  With ``keep``, stretches that lie further behind the newest
+    one of their key are forgotten but for their last value, and readings that
+    arrive for them later are ignored.
+    """
+
+    def __init__(self, columns: Sequence[str], keep: int | None = None):
+        self.columns, self.keep = columns, keep
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.readings = handle.getMapState("readings", "cut long", _STRETCH)
+        self.ends = handle.getValueState("ends", "cut array<long>, value array<long>, forgotten long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        cuts, values, forgotten = self.ends.get() if self.ends.exists() else ([], [], None)
+        ends = dict(zip(cuts, values, strict=True))
+        fresh = defaultdict(set)
+        for row in rows:
+            if forgotten is None or row["_cut"] > forgotten:
+                fresh[row["_cut"]].add(tuple(row[c] for c in _READING))
+        before, change = dict(ends), Row(*self.columns)
+        old, new = {}, {}
+        for cut, arrived in fresh.items():
+            old[cut] = self._read(cut)
+            known = {r[:3] for r in old[cut]}  # Others are copies that were read again.
+            new[cut] = sorted([*old[cut], *(r for r in arrived if r[:3] not in known)], key=lambda r: r[:3])
+            if len(new[cut]) > len(old[cut]):
+                self.readings.updateValue((cut,), tuple(map(list, zip(*new[cut], strict=True))))
+                ends[cut] = new[cut][-1][3]
+        order, older = sorted(ends), sorted(before)
+        for cut in list(new):  # A stretch's last value also decides about the first reading after it.
+            after = bisect_right(order, cut)
+            if after < len(order) and order[after] not in new:
+                old[order[after]] = new[order[after]] = self._read(order[after])
+        for cut in sorted(new):
+            was = _changes(old[cut], _value_before(before, older, cut))
+            now = _changes(new[cut], _value_before(ends, order, cut))
+            for place, (ts, label, delta) in now.items():
+                if was.get(place) != (ts, label, delta):
+                    yield change(*key, ts, *place, label, delta, False)
+            for place in was.keys() - now.keys():
+                ts, label, delta = was[place]
+                yield change(*key, ts, *place, label, delta, True)
+        self._store(order, ends, forgotten)
+
+    def _read(self, cut: int) -> list[tuple]:
+        return list(zip(*self.readings.getValue((cut,)), strict=True)) if self.readings.containsKey((cut,)) else []
+
+    def _store(self, order: list[int], ends: dict[int, int], forgotten: int | None) -> None:
+        if self.keep is not None and order and order[0] < order[-1] - self.keep:
+            gone = order[:bisect_left(order, order[-1] - self.keep)]
+            for cut in gone:
+                if self.readings.containsKey((cut,)):
+                    self.readings.removeKey((cut,))
+            order, forgotten = order[len(gone) - 1:], gone[-1]
+        self.ends.update((order, [ends[cut] for cut in order], forgotten))
+
+
+def _value_before(ends: dict[int, int], order: list[int], cut: int) -> int | None:
+    at = bisect_left(order, cut)
+    return ends[order[at - 1]] if at else None
 
 
 def stream_value_changes(stream: DataFrame, keys: Sequence[str], value: str, ts: str,
-                         part: str, off: str, label: str, bucket_seconds: int = 21_600) -> DataFrame:
+                         part: str, off: str, label: str, stretch_seconds: int = 21_600,
+                         keep_seconds: int | None = None) -> DataFrame:
     """Changes of ``value`` per key in ``(ts, part, off)`` order, as a changelog.
 
-    A key's readings are split by time, so that a hot key has many state
-    owners; each keeps the readings of one stretch of ``bucket_seconds``.
-    Output rows are keyed by ``(part, off)``: a reading that differs from the
-    one before it in its stretch carries ``delta``; the first reading of a
-    stretch carries the stretch's ``last`` value instead.  A late reading,
-    however late, re-emits the rows it alters, ``deleted`` where they no
-    longer hold.  :func:`joined_changes` turns the newest rows into the exact
-    table of changes.
+    Every reading that differs from the one before it gives a row with
+    ``delta``, keyed by ``(part, off)``.  A late reading re-emits the rows it
+    alters, ``deleted`` where they no longer hold; the newest row per place is
+    the exact table of changes.  The state keeps all readings, so that none is
+    too late, or, with ``keep_seconds``, those of about that time before each
+    key's newest one.  Start the query inside :func:`state_on_disk`.
     """
     ship_package(stream.sparkSession)
-    key_fields = [f for k in keys for f in stream.schema.fields if f.name == k]
-    out_schema = StructType(key_fields + [
-        StructField("_cut", LongType()),
-        StructField("_ts", LongType()), StructField("_part", LongType()),
-        StructField("_off", LongType()), StructField("_label", StringType()),
-        StructField("_value", LongType()), StructField("delta", LongType()),
-        StructField("last", LongType()), StructField("deleted", BooleanType())])
     prepared = stream.selectExpr(
         *keys, f"unix_micros({ts}) AS _ts", f"CAST({part} AS BIGINT) AS _part",
         f"CAST({off} AS BIGINT) AS _off", f"CAST({value} AS BIGINT) AS _value",
-        f"{label} AS _label", f"floor(unix_micros({ts}) / {bucket_seconds * 1_000_000}) AS _cut")
-    changes = prepared.groupBy(*keys, "_cut").applyInPandasWithState(
-        _change_fn([*keys, "_cut"]), out_schema, _BUFFER, "append", GroupStateTimeout.NoTimeout)
-    return changes.selectExpr(
-        *keys, "timestamp_micros(_ts) AS timestamp", f"CAST(_part AS INT) AS {part}",
-        f"_off AS {off}", f"_label AS {label}", f"_value AS {value}", "delta", "last", "deleted")
-
-
-def joined_changes(rows: DataFrame, keys: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
-    """All changes, from the newest rows of :func:`stream_value_changes`.
-
-    The first reading of each stretch is compared with the last value of the
-    key's stretch before; a key has one such row per stretch of time.
-    """
-    before = F.lag("last").over(Window.partitionBy(*keys).orderBy(*order))
-    first = rows.filter("delta IS NULL").withColumn("delta", F.col(value) - before)
-    return rows.filter("delta IS NOT NULL").unionByName(first.filter("delta <> 0")).drop("last")
+        f"{label} AS _label", f"CAST(floor(unix_micros({ts}) / {stretch_seconds * 1_000_000}) AS BIGINT) AS _cut")
+    out = StructType([*(stream.schema[k] for k in keys), *(StructField(c, LongType()) for c in ("_ts", "_part", "_off")),
+                      StructField("_label", StringType()), StructField("delta", LongType()),
+                      StructField("deleted", BooleanType())])
+    keep = None if keep_seconds is None else -(-keep_seconds // stretch_seconds)
+    changes = prepared.groupBy(*keys).transformWithState(ChangeMonitor(out.fieldNames(), keep), out, "Append", "None")
+    return changes.select(*keys, F.timestamp_micros("_ts").alias(ts), F.col("_part").cast("int").alias(part),
+                          F.col("_off").alias(off), F.col("_label").alias(label), "delta", "deleted")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which maps and lists of state need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 # ---------------------------------------------------------------------------

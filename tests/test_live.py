@@ -63,7 +63,8 @@ def test_archive_holds_each_message_once(spark, odd_dir, tmp_path, monkeypatch):
         assert same.count() == 0
 
 
-def test_keyed_stream_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
+def test_keyed_stream_rewrites_only_touched_buckets(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("rivulet.streaming.upsert.LEAST_BUCKETS", 64)
     read_table(spark, sf0001, "kv_base").write.parquet(f"{tmp_path}/kv_base.parquet")
     writes, root = read_table(spark, sf0001, "kv_writes"), tmp_path / "table"
     few = writes.select("uuid").distinct().orderBy("uuid").limit(2)

@@ -91,3 +91,18 @@ def test_only_valid_json_counts(spark):
     large = df.limit(1).select(F.lit(0).alias("i"), F.expr("concat('\"', repeat('x', 135000000), '\"')").alias("t"))
     with pytest.raises(Exception, match="128 MiB"):
         large.select(J.parse_json(F.col("t")).isNull().alias("n")).collect()
+
+
+def test_old_readings_are_forgotten_on_request(spark, tmp_path):
+    """Made-up readings, one file per batch; the last one is a day late."""
+    folder, start = tmp_path / "station_msgs.parquet", dt.datetime(2026, 3, 2)
+    folder.mkdir()
+    for i, (hour, free) in enumerate([(0, 5), (30, 8), (31, 8), (1, 2)]):
+        body = json.dumps({"number": 1, "contract_name": "x", "address": "a", "available_bike_stands": free})
+        rows = [(None, body.encode(), "station-readings", 0, i, start + dt.timedelta(hours=hour), 0)]
+        spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                              "timestamp timestamp, timestampType int").coalesce(1).write.mode("append").parquet(str(folder))
+        for name, keep in (("all", None), ("day", 6 * 3600)):
+            got = stations.station_stand_changes(spark, str(tmp_path), checkpoint=str(tmp_path / name), keep_seconds=keep)
+            deltas = sorted(r.delta for r in got.collect())
+            assert deltas == ([], [3], [3], [-3, 6] if keep is None else [3])[i]
