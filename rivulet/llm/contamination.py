@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.words import documents
+from rivulet.session import ship_package
 from rivulet.sources.tables import read_table
 
 WINDOW = 10
@@ -177,6 +178,7 @@ def find_overlap(df: DataFrame, items: DataFrame, text: str = "text", item_id: s
     than ``MAX_AUTOMATON_WORDS`` words takes one pass for each such block.
     """
     spark = df.sparkSession
+    ship_package(spark)
     df = df.drop(name).withColumn(name, F.lit(None).cast(OVERLAP))
     schema = df.schema
     for block in _item_blocks(items, item_id, item_text):

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 CHUNK_BYTES = 3_000_000
 _CODEC = "zstd"
 PACKED = "_bucket long, _chunk long, _keys binary, _counts binary"
@@ -85,10 +87,12 @@ def note(chunk: int, numbers: np.ndarray) -> tuple:
 
 def count_keys(packed: DataFrame) -> DataFrame:
     """Adds up the counts of rows made by ``pack``."""
+    ship_package(packed.sparkSession)
     return packed.groupBy("_bucket").applyInArrow(_add_up, PACKED)
 
 
 def per_chunk(chunks: DataFrame, make: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+    ship_package(chunks.sparkSession)
     return chunks.groupBy("_chunk").applyInArrow(
         lambda table: make(table["_chunk"][0].as_py(), table), schema)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,22 +15,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
-@lru_cache(1)
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(BASE, size), _powers(pow(BASE, -1, 2 ** 64), size)
-
-
-def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, for at least ``size`` positions."""
-    return _power_tables(max(1 << 20, 1 << (size - 1).bit_length()))
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole word; changes ``h`` in place."""
     h ^= h >> np.uint64(32)
@@ -100,10 +82,12 @@ class Texts:
             closes = word.copy()
             closes[:-1] &= ~word[1:] | opens[1:]
             s, e = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-            power, inverse = power_tables(len(data) + 1)
+            # Every letter counts with a number of its own for each place in the word.
+            begin = np.append(0, s)
+            place = np.arange(len(data)) - np.repeat(begin, np.diff(np.append(begin, len(data))))
             total = np.zeros(len(data) + 1, np.uint64)
-            np.cumsum(BYTE_VALUES[data] * power[:len(data)], out=total[1:])
-            hashes.append(mix((total[e] - total[s]) * inverse[s]))
+            np.cumsum(mix(BYTE_VALUES[data] + place.astype(np.uint64) * np.uint64(BASE)), out=total[1:])
+            hashes.append(mix(total[e] - total[s]))
             starts.append(s + low)
             ends.append(e + low)
         if not hashes:

@@ -13,7 +13,8 @@ import html
 import math
 import random
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
 from rivulet.sources.tables import read_table
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"
@@ -50,28 +52,69 @@ HOLDS = {"ul", "ol", "dl", "table", "tbody", "thead", "tfoot"}
 class Node:
     """An element, or a piece of text below one (``text`` is then set)."""
 
-    __slots__ = ("parent", "signs", "text", "links", "main", "tag")
+    __slots__ = ("parent", "signs", "text", "links", "main", "tag", "own_text")
 
     def __init__(self, parent: int, tag: str, signs: Sequence[str] = (), main: str = ""):
         self.parent, self.tag, self.signs, self.main = parent, tag, signs, main
         self.text: list[str] | None = None
-        self.links = 0
+        self.links = self.own_text = 0
+
+
+class _Open:
+    """The elements that are open at a place of the page, with the depths of each tag at hand."""
+
+    def __init__(self):
+        self.nodes, self.depths, self.hidden = [0], defaultdict(list), 0
+
+    def push(self, node: int, tag: str) -> None:
+        self.depths[tag].append(len(self.nodes))
+        self.nodes.append(node)
+        self.hidden += tag in HIDDEN
+
+    def cut(self, depth: int, nodes: list[Node]) -> None:
+        """Ends all elements from ``depth`` on."""
+        while len(self.nodes) > depth:
+            tag = nodes[self.nodes.pop()].tag
+            self.depths[tag].pop()
+            self.hidden -= tag in HIDDEN
+
+    def close(self, tag: str, nodes: list[Node]) -> None:
+        """Ends the innermost element of a tag, if there is one."""
+        if self.depths[tag]:
+            self.cut(self.depths[tag][-1], nodes)
+
+    def begin_body(self, tag: str, nodes: list[Node]) -> None:
+        """Text and blocks outside of any body are in one that is not written down."""
+        if nodes[self.nodes[-1]].tag == "html" and tag not in {"html", "head", "body", *HIDDEN}:
+            nodes.append(Node(self.nodes[-1], "body", ["<body>"]))
+            self.push(len(nodes) - 1, "body")
+
+    def make_room(self, tag: str, nodes: list[Node]) -> None:
+        """Ends elements that a new block implies are over: a paragraph, a list item, a cell."""
+        if tag == "body" and self.hidden:
+            self.cut(1, nodes)
+        self.close("p", nodes)
+        if tag in CLOSES:
+            holder = max((self.depths[t][-1] for t in HOLDS if self.depths[t]), default=0)
+            over = [d[i] for d in map(self.depths.__getitem__, CLOSES[tag]) if (i := bisect_right(d, holder)) < len(d)]
+            if over:
+                self.cut(min(over), nodes)
 
 
 def parse(page: str | None) -> list[Node]:
     """The page's nodes, parents first and texts in page order; broken markup is allowed."""
     nodes = [Node(-1, "html")]
-    page, open_, at, links, piece = page or "", [0], 0, 0, None
-    hidden = 0
+    page, open_, at, links, piece = page or "", _Open(), 0, 0, None
 
     def say(text: str) -> None:
         nonlocal piece
-        if hidden or not text:
+        if open_.hidden or not text:
             return
         if piece is None:
             if not text.strip():
                 return
-            nodes.append(piece := Node(open_[-1], "#text"))
+            open_.begin_body("#text", nodes)
+            nodes.append(piece := Node(open_.nodes[-1], "#text"))
             piece.text = []
         piece.text.append(text)
         piece.links += len(text) * (links > 0)
@@ -94,24 +137,19 @@ def parse(page: str | None) -> list[Node]:
             continue
         elif end:
             piece = None
-            if any(nodes[i].tag == tag for i in open_[1:]):
-                while nodes[open_.pop()].tag != tag:
-                    pass
-                hidden = sum(nodes[i].tag in HIDDEN for i in open_)
+            open_.close(tag, nodes)
         else:
             piece, links = None, 0
-            _close_for(tag, nodes, open_)
+            open_.make_room(tag, nodes)
+            open_.begin_body(tag, nodes)
             attributes = {m[0].lower(): (m[1] or m[2] or m[3]).lower() for m in _ATTRIBUTE.findall(rest)}
             names = {x for k in ("class", "id", "role") for x in _NAME.findall(attributes.get(k, ""))}
-            nodes.append(Node(open_[-1], tag, [f"<{tag}>", *(f".{n}" for n in sorted(names))], attributes.get("data-main", "")))
+            nodes.append(Node(open_.nodes[-1], tag, [f"<{tag}>", *(f".{n}" for n in sorted(names))], attributes.get("data-main", "")))
             if tag in RAW:
                 closing = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
                 at = closing.end() if closing else len(page)
             elif not rest.endswith("/"):
-                open_.append(len(nodes) - 1)
-                hidden += tag in HIDDEN
-            if tag == "body":
-                hidden = 0
+                open_.push(len(nodes) - 1, tag)
     for node in nodes:
         if node.text is not None:
             whole = "".join(node.text)
@@ -120,29 +158,24 @@ def parse(page: str | None) -> list[Node]:
             share = 3 * node.links // max(1, size)
             node.signs = [f"length{min(4, len(node.text) // 40)}", f"links{share}",
                           "sentence" if re.search(r"[.!?…。]\s*$", node.text) else "phrase"]
+            within = nodes[node.parent]
+            (within if within.tag == "body" else nodes[within.parent]).own_text += len(node.text)
+    for node in nodes:
+        if node.tag == "body":
+            node.signs = [*node.signs, f".own-text{min(3, node.own_text.bit_length() // 3)}"]
     return nodes
 
 
-def _close_for(tag: str, nodes: list[Node], open_: list[int]) -> None:
-    """Ends elements that a new block implies are over: a paragraph, a list item, a cell."""
-    if tag == "body" and any(nodes[i].tag == "head" for i in open_):
-        del open_[1:]
-    elif any(nodes[i].tag == "p" for i in open_):
-        while nodes[open_.pop()].tag != "p":
-            pass
-    ends = CLOSES.get(tag, ())
-    for depth in range(len(open_) - 1, 0, -1):
-        if nodes[open_[depth]].tag in ends:
-            del open_[depth:]
-        elif nodes[open_[depth]].tag in HOLDS and tag in CLOSES:
-            break
-
-
 class Model(NamedTuple):
-    """Log weights: of a sign for either state, and of a node's state given its parent's."""
+    """Log weights: of a sign for either state, and of a node's state given its parent's.
+
+    Menus and notices are common in a body that holds the article's paragraphs
+    itself, and rare inside other elements of an article, so ``steps`` has one
+    table for the children of a body and one for all others.
+    """
 
     signs: dict[str, tuple[float, float]]
-    steps: tuple[tuple[float, float], tuple[float, float]]
+    steps: dict[bool, tuple[tuple[float, float], tuple[float, float]]]
 
 
 def _states(nodes: Sequence[Node]) -> list[int]:
@@ -164,12 +197,12 @@ def fit(pages: Iterable[str]) -> Model:
             states[state] += 1
             signs[state].update(node.signs)
             if node.parent >= 0:
-                steps[truth[node.parent], state] += 1
+                steps[nodes[node.parent].tag == "body", truth[node.parent], state] += 1
     weigh = {s: tuple((1 if s[0] == "." or s[1:-1] in TELLING else REPEATED)
                       * math.log((signs[k][s] + 0.2) / (states[k] + 1)) for k in (0, 1))
              for s in {*signs[0], *signs[1]}}
-    return Model(weigh, tuple(tuple(math.log((steps[a, b] + 0.5) / (steps[a, 0] + steps[a, 1] + 1))
-                                    for b in (0, 1)) for a in (0, 1)))
+    return Model(weigh, {k: tuple(tuple(math.log((steps[k, a, b] + 0.5) / (steps[k, a, 0] + steps[k, a, 1] + 1))
+                                        for b in (0, 1)) for a in (0, 1)) for k in (False, True)})
 
 
 def _sum(a: float, b: float) -> float:
@@ -185,10 +218,9 @@ def marginals(nodes: Sequence[Node], model: Model) -> list[float]:
                 own[i][0] += model.signs[sign][0]
                 own[i][1] += model.signs[sign][1]
     own[0] = [0.0, -30.0]
-    steps = model.steps
     up = [(0.0, 0.0)] * len(nodes)
     for i in range(len(nodes) - 1, 0, -1):
-        off, on = own[i]
+        (off, on), steps = own[i], model.steps[nodes[nodes[i].parent].tag == "body"]
         up[i] = tuple(_sum(steps[a][0] + off, steps[a][1] + on) for a in (0, 1))
         above = own[nodes[i].parent]
         above[0] += up[i][0]
@@ -198,6 +230,7 @@ def marginals(nodes: Sequence[Node], model: Model) -> list[float]:
     for i, node in enumerate(nodes):
         off, on = own[i]
         if i:
+            steps = model.steps[nodes[node.parent].tag == "body"]
             rest = [belief[node.parent][a] - up[i][a] for a in (0, 1)]
             off += _sum(rest[0] + steps[0][0], rest[1] + steps[1][0])
             on += _sum(rest[0] + steps[0][1], rest[1] + steps[1][1])
@@ -257,6 +290,11 @@ def labelled_pages(count: int = 400, seed: int = 3) -> Iterator[str]:
         before, after = ("".join(side() for _ in range(rng.randint(0, 4))) for _ in range(2))
         wrap = rng.choice(["{}", "{}", "<div id=page>{}</div>", "<div class=wrapper>{}</div>", "<main>{}</main>"])
         foot = part(["footer", "copyright", "bottom"], ["footer", "div"], f"&copy; {say(3, 20)}.")
+        if rng.random() < 0.15:  # Nothing around the article but the page.
+            title = f"<h1>{say(2, 12)}</h1>" if rng.random() < 0.7 else ""
+            yield f"<html><body data-main=yes>{before}{title}{inside}{after}{foot if rng.random() < 0.5 else ''}</body></html>"
+            continue
+        before += f"<p>{say(1, 3)}</p>" if rng.random() < 0.2 else ""
         yield f"<html><head><title>{say(1, 5)}</title></head><body>{before}{wrap.format(article + after)}{foot}</body></html>"
 
 
@@ -266,6 +304,7 @@ def main_text(df: DataFrame, page: str = "html", name: str = "text", model: Mode
     An existing column of that name is replaced.
     """
     df = df.drop(name).withColumn(name, F.lit(""))
+    ship_package(df.sparkSession)
     model = model or fit(labelled_pages())
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,19 +9,24 @@ inside an exception phrase, are divided by the length of the text.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from itertools import accumulate
+from typing import TYPE_CHECKING, NamedTuple
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.training import fold, labelled_texts
 from rivulet.llm.words import documents
+from rivulet.session import ship_package
 from rivulet.sources.tables import read_table
 
+if TYPE_CHECKING:
+    import ahocorasick
+
 # Labelled texts of each class used to learn the lexicon, at most.
 SAMPLE_ROWS = 3000
 SHORTEST, LONGEST = 4, 7
@@ -50,10 +55,13 @@ class Lexicon(NamedTuple):
 
 
 def folded(text: str | None) -> str:
-    return f" {(text or '').lower().translate(_FOLD)} "
+    """Folded words with one blank before, between and after them."""
+    return f" {' '.join((text or '').lower().translate(_FOLD).split())} "
 
 
 def automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
+    import ahocorasick  # Here alone, so that the library loads without it.
+
     found = ahocorasick.Automaton()
     for pattern, weight in lexicon.weights.items():
         found.add_word(pattern, (len(pattern), weight))
@@ -71,10 +79,12 @@ def density(text: str | None, terms: ahocorasick.Automaton) -> float:
     hits = [(end - size + 1, end, weight) for end, (size, weight) in terms.iter(body)]
     if not hits:
         return 0.0
-    harmless = [(start, end) for start, end, weight in hits if weight is None]
-    total = sum(weight for start, end, weight in hits if weight is not None
-                and not any(a <= start and end <= b for a, b in harmless))
-    return total / len(body.split())
+    # By start, how far the exceptions that have begun reach at most.
+    harmless = sorted((start, end) for start, end, weight in hits if weight is None)
+    starts, reach = [start for start, _ in harmless], [-1, *accumulate((end for _, end in harmless), max)]
+    total = sum(weight for start, end, weight in hits
+                if weight is not None and reach[bisect_right(starts, start)] < end)
+    return total / (body.count(" ") - 1)
 
 
 def fit(texts: Sequence[str], labels: Sequence[int]) -> Lexicon:
@@ -113,6 +123,7 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "scor
     An existing column of that name is replaced.
     """
     df = df.drop(name).withColumn(name, F.lit(0.0))
+    ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(lexicon)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def test_marginals_are_exact():
         if states[0]:
             continue
         weight = math.exp(sum(model.signs.get(s, (0, 0))[x] for n, x in zip(nodes, states, strict=True) for s in n.signs)
-                          + sum(model.steps[states[n.parent]][x] for n, x in zip(nodes[1:], states[1:], strict=True)))
+                          + sum(model.steps[nodes[n.parent].tag == "body"][states[n.parent]][x] for n, x in zip(nodes[1:], states[1:], strict=True)))
         total += weight
         on = [a + weight * x for a, x in zip(on, states, strict=True)]
     assert main_text.marginals(nodes, model) == pytest.approx([x / total for x in on], abs=1e-9)
@@ -84,3 +85,26 @@ def test_page_blocks(spark):
     assert got[1] == "A & b\nOne two three four\né 5"
     assert got[2] == got[3] == got[5] == ""
     assert main_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_pages_without_a_container():
+    """Made-up pages whose paragraphs stand in the body itself, or in nothing at all."""
+    model = main_text.fit(main_text.labelled_pages())
+    text = " ".join(["Some words of a longer text, which goes on for a while."] * 5)
+    for page in ("<body><p>{0}</p></body>", "<html><body><h1>A title</h1><p>{0}</p><p>{0}</p></body></html>", "<p>{0}</p>", "{0}"):
+        assert text in main_text.extract(page.format(text), model), page
+    page = "<button><body><p>{0}</p><p>{0}</p><nav><a>Home</a></nav></body>".format(text)
+    assert main_text.extract(page, model) == f"{text}\n{text}"
+
+
+def test_long_hostile_input_takes_linear_time():
+    """Made-up input of half a megabyte each; quadratic work would take minutes."""
+    model = main_text.fit(main_text.labelled_pages(50))
+    begin = time.process_time()
+    for page in ("<div>" * 100_000, "<ul>" + "<div>" * 40_000 + "<li></li>" * 40_000, "<p>x" * 100_000, '<a "' * 100_000):
+        main_text.extract(page, model)
+    terms = toxicity.automaton(toxicity.Lexicon({" trash": 1.0}, 1.0))
+    assert toxicity.density("trash can " * 60_000, terms) == 0
+    assert toxicity.density("trash, can", terms) == 0
+    assert toxicity.density("trash can trash", terms) > 0
+    assert time.process_time() - begin < 30

@@ -4,9 +4,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rivulet.llm import repeated_bytes, shared_passages
+from rivulet.llm.hashing import Texts
 from tests.llm.rows import documents, made_up_texts, words
 
 
@@ -72,3 +75,20 @@ def test_digests(spark, tmp_path):
     assert {r.kept_sha256 for r in shared_passages.repeated_passage_removal(spark, str(tmp_path)).collect()} == {
         empty, hashlib.sha256(b"x y").hexdigest()}
     assert empty in {r.kept_sha256 for r in repeated_bytes.repeated_byte_removal(spark, str(tmp_path)).collect()}
+
+
+def test_regular_words_of_equal_letters_stay_apart():
+    """Made-up words in which two letters alternate so that sums of powers agree."""
+    order = [bin(i).count("1") % 2 for i in range(1024)]
+    words = ["".join("ab"[x ^ flip] for x in order) for flip in (0, 1)]
+    assert len(set(Texts(pa.array([" ".join(words), *words])).words()[0].tolist())) == 2
+    data = [np.frombuffer(w.encode(), np.uint8) for w in words]
+    assert repeated_bytes._ranks(data[0], 1024) != repeated_bytes._ranks(data[1], 1024)
+
+
+def test_shorter_shared_strings_are_noticed(spark):
+    noise = ["".join(random.Random(i).choices("abcdefgh ", k=900)) for i in range(4)]  # Made-up texts.
+    texts = [noise[0], noise[1][:300] + noise[0][:310] + noise[1][300:], noise[2], noise[3]]
+    got = {r.doc_id: (r.n_removed, r.n_shared) for r in repeated_bytes.strip_repeated_bytes(documents(spark, texts)).collect()}
+    assert {i: n for i, (n, _) in got.items()} == dict.fromkeys(range(4), 0)
+    assert all(200 <= got[i][1] <= 310 for i in (0, 1)) and got[2][1] == got[3][1] == 0
