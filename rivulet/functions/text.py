@@ -8,12 +8,17 @@ produce; the line-stream word counts keep them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 SEPARATOR = " "
+# Up to so many terms, a text is searched for each of them in turn.
+FEW_TERMS = 16
 
 
 def token_array(line: Column | str, keep_empty: bool = False) -> Column:
@@ -50,9 +55,43 @@ def mentions_any(col: Column | str, terms: Sequence[str]) -> Column:
     return cond
 
 
+def contains_any(spark: SparkSession, text: Column, terms: Sequence[str]) -> Column:
+    """True when ``text`` contains one of ``terms``, which may be many thousands.
+
+    Every Python worker builds one Aho-Corasick automaton of the terms and
+    reads each text once, up to its first match.  Needs pyahocorasick.
+    """
+    ship_package(spark)
+    wanted = list(terms)
+
+    @F.pandas_udf("boolean")
+    def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in wanted:
+            automaton.add_word(term)
+        automaton.make_automaton()
+        for batch in texts:
+            yield pd.Series([t is not None and next(automaton.iter(t), None) is not None for t in batch], dtype=bool)
+
+    return found(text)
+
+
 def track_keywords(df: DataFrame, col: str, terms: Sequence[str]) -> DataFrame:
-    """Keep rows whose non-NULL text mentions a tracked term."""
-    return df.filter(F.col(col).isNotNull() & mentions_any(col, terms))
+    """Keep rows whose non-NULL text mentions a tracked term, ignoring case.
+
+    A few terms are searched one by one inside the JVM; a longer list is
+    matched in one pass over the text (:func:`contains_any`).
+    """
+    texts = df.filter(F.col(col).isNotNull())
+    if len(terms) <= FEW_TERMS:
+        return texts.filter(mentions_any(col, terms))
+    spark = df.sparkSession
+    # Spark lower-cases the terms as well, so that both sides follow the same Unicode mapping.
+    lowered = spark.createDataFrame([(t,) for t in terms], "term string").select(F.lower("term")).distinct()
+    needles = [r[0] for r in lowered.collect()]
+    return texts if "" in needles else texts.filter(contains_any(spark, F.lower(col), needles))
 
 
 def upper_each(col: Column | str) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import keyed as K
 from rivulet.operators import lines as L
 from rivulet.plans import keyed, lines as line_plans, posts, rides, stations
+from rivulet.streaming import runner
 from tests.compare import duck, rows_of_duck, rows_of_spark
 
 
@@ -116,6 +117,23 @@ def test_hashtag_trends_update_mode(spark, sf001, scratch):
     assert sum(n for _, n in handed) >= expected.count()
 
 
+def test_late_posts_join_their_minute_without_state(spark, scratch, monkeypatch):
+    """Made-up posts: one comes days late, after its minute was merged into a longer run."""
+    monkeypatch.setattr(runner, "MERGED", 2)
+    start, seen, out = dt.datetime(2026, 3, 2), [], os.path.join(scratch, "out")
+    for n, minutes in enumerate([(0, 0, 5), (5000,), (5001,), (0, 5001)]):
+        rows = [(json.dumps({"text": "abc", "hashtag": [{"text": "x"}]}).encode(), "posts", 0, 10 * n + i,
+                 start + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+        (spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp")
+         .selectExpr("CAST(NULL AS BINARY) AS key", "*", "0 AS timestampType").coalesce(1)
+         .write.mode("append").parquet(os.path.join(scratch, "post_msgs.parquet")))
+        table = posts.hashtag_minute_trends(spark, scratch, output=out, handler=lambda df, _: seen.append(
+            {(r.window_start - start).total_seconds() // 60: r.mentions for r in df.collect()}))
+    assert seen == [{0: 2, 5: 1}, {5000: 1}, {5001: 1}, {0: 3, 5001: 2}]
+    assert Counter(rows_of_spark(table)) == Counter(rows_of_spark(posts.hashtag_trend_table(spark, scratch)))
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
+
+
 def test_running_totals_survive_restart(spark, scratch):
     landing = os.path.join(scratch, "landing")
     ckpt, out = os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")

@@ -1,9 +1,12 @@
 """Hand-worked cases for tokens, corpus statistics and numeric profiles."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import parse_int
+from rivulet.functions.text import track_keywords
 from rivulet.operators import corpus as C
 from rivulet.operators import distribution as D
 from rivulet.operators import lines as L
@@ -157,3 +160,17 @@ def test_panes_hold_each_row_once_and_add_up_to_windows(spark):
         got = windows.slide_panes(panes, size, slide, ["k"])
         want = windows.windowed(rows, "ts", size, slide, ["k"])
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_many_tracked_terms_match_like_a_plain_search(spark):
+    """Ten thousand made-up terms, some inside others, over texts with odd letters, blanks and no text at all."""
+    rnd = random.Random(5)
+    terms = ["".join(rnd.choice("abcdeÉß") for _ in range(rnd.randrange(5, 9))) for _ in range(10_000)] + ["ΟΔΟΣ x", "İz"]
+    texts = ["".join(rnd.choice("abcdeéßAB ") for _ in range(rnd.randrange(0, 60))) for _ in range(500)]
+    texts += ["", None, "οδος X", "an İZ here", "\U0001F600" + terms[0].upper().replace("SS", "ß"), terms[1] * 50_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i for r in track_keywords(df, "t", terms).collect()}
+    assert got == {i for i, t in enumerate(texts) if t is not None and any(w.lower() in t.lower() for w in terms)}
+    assert 20 < len(got) < 480
+    assert track_keywords(df, "t", [*terms, ""]).count() == len(texts) - 1
+    assert track_keywords(df, "t", []).count() == 0
