@@ -57,7 +57,8 @@ JOBS = {
         rides.driver_hourly_finished_rides, rides.late_ride_messages,
         rides.finished_rides_per_driver, rides.ride_fare_match_stream,
         rides.ride_duration_profile, rides.fare_payment_mix, stations.station_status_changes,
-        trips.trip_ledger, trips.ride_demand_map, stations.station_full_spells,
+        trips.trip_ledger, trips.ride_demand_map, trips.driver_shifts, trips.route_quotes,
+        trips.ride_fare_estimates, stations.station_forecast, stations.station_full_spells,
         stations.station_occupancy_hours, keyed.keyed_table_history, corpus.book_key_terms,
         posts.hashtag_companions, rides.driver_idle_gaps, rides.driver_tip_rate, rides.fare_reconciliation, posts.hashtag_first_seen,
         posts.parsed_posts, posts.top_hashtags_per_minute, posts.tracked_post_capture,
