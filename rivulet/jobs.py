@@ -60,7 +60,8 @@ JOBS = {
         trips.trip_ledger, trips.ride_demand_map, trips.driver_shifts, trips.route_quotes,
         trips.ride_fare_estimates, stations.station_forecast, stations.station_full_spells,
         stations.station_occupancy_hours, keyed.keyed_table_history, corpus.book_key_terms,
-        posts.hashtag_companions, rides.driver_idle_gaps, rides.driver_tip_rate, rides.fare_reconciliation, posts.hashtag_first_seen,
+        posts.hashtag_companions, posts.hashtag_topics, rides.driver_idle_gaps,
+        rides.driver_tip_rate, rides.fare_reconciliation, posts.hashtag_first_seen,
         posts.parsed_posts, posts.top_hashtags_per_minute, posts.tracked_post_capture,
         posts.hashtag_minute_trends,
         stations.parsed_station_readings, stations.station_stand_deltas,
