@@ -9,7 +9,7 @@ with the archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -26,10 +26,26 @@ FILE_OFFSETS = 1_000_000
 _SCHEMA = StructType([ENVELOPE_SCHEMA[c] for c in COLUMNS]).add(BLOCK, LongType()).add(BATCH_COL, LongType())
 
 
-def _offsets(size: int):
+def _offsets(size: int) -> Column:
     return F.floor(F.col("offset") / size)
 
 
+def _block() -> Column:
+    return F.xxhash64("topic", "partition", _offsets(BLOCK_OFFSETS)).alias(BLOCK)
+
+
+def _one_per_message(messages: DataFrame) -> DataFrame:
+    """Each message once, with its block, dealt out and ordered as its files are written.
+
+    The copies of a message always belong to the same file, so the exchange that
+    lays out the files also brings copies together.  Grouping by block first
+    gives the order that the writer needs.
+    """
+    laid_out = messages.withColumn("_file", _offsets(FILE_OFFSETS)).repartition("topic", "partition", "_file")
+    others = [F.first(c).alias(c) for c in COLUMNS if c not in MESSAGE]
+    return laid_out.select("*", _block()).groupBy(BLOCK, "topic", "partition", "_file", "offset").agg(*others)
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived message, as received."""
     if not any(name.startswith(f"{BLOCK}=") for name in fs.list_names(spark, folder)):
@@ -47,18 +63,18 @@ def archive_stream(messages: DataFrame, folder: str, checkpoint: str, trigger: d
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        block = F.xxhash64("topic", "partition", _offsets(BLOCK_OFFSETS)).alias(BLOCK)
-        new = batch.select(*COLUMNS, block).dropDuplicates(MESSAGE).persist()
-        # One value per topic, partition and block of offsets in the batch.
-        touched = [f"{folder}/{BLOCK}={row[0]}" for row in new.select(BLOCK).distinct().collect()]
-        known = [path for path in touched if fs.exists(spark, path)]
-        kept = new
-        if known:
-            older = spark.read.schema(_SCHEMA).option("basePath", folder).parquet(*known)
-            kept = new.join(older.filter(F.col(BATCH_COL) < batch_id).select(*MESSAGE), MESSAGE, "left_anti")
-        kept = kept.select(*COLUMNS, BLOCK, F.lit(batch_id).cast("long").alias(BATCH_COL))
-        kept.repartition("topic", "partition", _offsets(FILE_OFFSETS)).write.partitionBy(BLOCK, BATCH_COL).option(
-            "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
-        new.unpersist()
+        batch = batch.select(*COLUMNS)
+        kept = batch
+        if batch_id > 0:  # Nothing is older than the first batch.
+            batch.persist()
+            # One value per topic, partition and block of offsets in the batch.
+            touched = [f"{folder}/{BLOCK}={row[0]}" for row in batch.select(_block()).distinct().collect()]
+            known = [path for path in touched if fs.exists(spark, path)]
+            if known:
+                older = spark.read.schema(_SCHEMA).option("basePath", folder).parquet(*known)
+                kept = batch.join(older.filter(F.col(BATCH_COL) < batch_id).select(*MESSAGE), MESSAGE, "left_anti")
+        _one_per_message(kept).select(*COLUMNS, BLOCK, F.lit(batch_id).cast("long").alias(BATCH_COL)).write.partitionBy(
+            BLOCK, BATCH_COL).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+        batch.unpersist()
 
     run_to_end(messages, checkpoint, handler=add, trigger=trigger)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rivulet.plans import archive, keyed, lines
 from rivulet.sources.tables import read_table
 from rivulet.streaming import runner
-from rivulet.streaming.archive import COLUMNS, MESSAGE
+from rivulet.streaming.archive import COLUMNS, MESSAGE, archive_stream
+from tests.test_plans import plan
 
 
 def _land(df, folder, table):
@@ -63,6 +64,35 @@ def test_archive_holds_each_message_once(spark, odd_dir, tmp_path, monkeypatch):
         assert same.count() == 0
 
 
+def test_archive_exchanges_a_first_batch_once(spark, sf0001, tmp_path, monkeypatch):
+    batch, plans = read_table(spark, sf0001, "post_msgs"), []
+    write = type(batch).write
+    monkeypatch.setattr(type(batch), "write", property(lambda df: plans.append(plan(df)) or write.fget(df)))
+    monkeypatch.setattr("rivulet.streaming.archive.run_to_end", lambda messages, checkpoint, handler, trigger: handler(messages, 0))
+    archive_stream(batch, str(tmp_path), "unused")
+    assert len(plans) == 1 and plans[0].count("Exchange ") == plans[0].count("Sort [") == 1
+    assert "InMemoryRelation" not in plans[0]
+
+
+def test_archive_keeps_odd_messages(spark, tmp_path, monkeypatch):
+    """Made-up messages: copies, NULL and empty values, and places that are not known."""
+    monkeypatch.setattr("rivulet.plans.archive.CAPTURES", ("post_msgs",))
+    schema = "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
+
+    def archived(*rows):
+        df = spark.createDataFrame([(*place, None, 0, None, value) for *place, value in rows], schema)
+        _land(df, tmp_path, "post_msgs")
+        got = archive.topic_archive(spark, str(tmp_path), output=str(tmp_path / "out")).collect()
+        return sorted(((r.topic, r.partition, r.offset, r.value and bytes(r.value)) for r in got), key=str)
+
+    one, empty, none, lost = ("a", 0, 1, b"x"), ("a", 0, 2, b""), ("a", 1, 1, None), ("a", 0, None, b"y")
+    assert archived(*[one] * 50, empty, none, none, lost, lost) == sorted([one, empty, none, lost], key=str)
+    # Read again in a later batch, a message without an offset can't be told from a new one.
+    late = ("a", 0, 0, b"x")
+    assert archived(one, late, late, none, lost, lost) == sorted([one, late, empty, none, lost, lost], key=str)
+    assert len(archived()) == 6
+
+
 def test_keyed_stream_rewrites_only_touched_buckets(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr("rivulet.streaming.upsert.LEAST_BUCKETS", 64)
     read_table(spark, sf0001, "kv_base").write.parquet(f"{tmp_path}/kv_base.parquet")
