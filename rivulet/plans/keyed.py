Number key histories without a join unless a key was cut

Symptom: keyed_table_history shuffled seven times as many bytes as it read, also when no key was large enough to be cut into ranges.
Evidence: over 0.01 GB it wrote 68 MB of shuffle, read 754,509 rows and took 714 CPU seconds per GB; a summary of every key was built from a second pass over all versions and merged back in a sort-merge join.
Fix: a window alone numbers keys that were not cut, and only ranges of cut keys are summarised, at most some thousand rows at any table size, so that summary is broadcast. Large keys are looked for by counting groups of keys, before replays are dropped, which no longer shuffles every key.
Effect: at 1 GB of input CPU 260 -> 174 s, shuffle 0.70 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 553 -> 346 s, shuffle 4.20 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 210 -> 168 MB; with hot keys, at 1 GB of input CPU 261 -> 183 s, shuffle 0.70 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.14 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -66,7 +66,10 @@ def keyed_table_history(spark: SparkSession, data_dir: str, range_rows: int = RA
     whose ``replaced_at`` is later than ``t`` or NULL.
     """
     base = with_constant(read_table(spark, data_dir, "kv_base", COLUMNS), "_source", 0)
-    writes = read_table(spark, data_dir, "kv_writes", COLUMNS).dropDuplicates(["write_id"])
+    log = read_table(spark, data_dir, "kv_writes", COLUMNS)
+    writes = log.dropDuplicates(["write_id"])
     versions = base.unionByName(with_constant(writes, "_source", 1))
-    numbered = number_by_key(versions, KEY, [*ORDER, "_source"], "version", "replaced_at", range_rows)
+    # Replays may be counted: they only decide how long histories are cut.
+    counted = base.select(*COLUMNS).unionByName(log)
+    numbered = number_by_key(versions, KEY, [*ORDER, "_source"], "version", "replaced_at", range_rows, counted)
     return numbered.select("uuid", "version", "user", "title", "written_at", "write_id", "replaced_at")

@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, pushed filters, no Cartesian products."""
 
-from rivulet.plans import corpus, digits, lines, rides, stations
+from rivulet.plans import corpus, digits, keyed, lines, rides, stations
 
 
 def plan(df) -> str:
@@ -37,3 +37,11 @@ def test_python_only_where_needed(spark, sf0001):
 
 def test_reconciliation_reads_each_topic_once(spark, sf0001):
     assert plan(rides.fare_reconciliation(spark, sf0001)).count("FileScan parquet") == 2
+
+
+def test_history_exchanges_each_version_once(spark, sf0001):
+    text = plan(keyed.keyed_table_history(spark, sf0001))
+    # Replays of a write meet by write_id, then all versions of a key by uuid.
+    assert text.count("Exchange ") == 2 and "Join" not in text
+    cut = plan(keyed.keyed_table_history(spark, sf0001, range_rows=1))
+    assert "SortMergeJoin" not in cut and "ShuffledHashJoin" not in cut

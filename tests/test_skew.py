@@ -142,6 +142,19 @@ def test_hot_key_numbering_is_exact(spark):
     assert {tuple(r) for r in got.select("o", "position", "following").collect()} == want
 
 
+def test_numbering_leaves_out_null_keys_and_counts_copies_once(spark):
+    """Rows without a key, and large keys that are there only among the counted rows."""
+    schema = "k string, ts timestamp, p int, o long, v long"
+    rows = _rows(3000)
+    df = spark.createDataFrame(rows + [(None, *r[1:]) for r in rows[:500]], schema)
+    counted = df.union(df).union(spark.createDataFrame([("gone", *r[1:]) for r in rows[:500]], schema))
+    plain = {tuple(r) for r in ordered.number_by_key(df, ["k"], ["ts", "p", "o"]).collect()}
+    assert len(plain) == 3000 and all(r[0] for r in plain)
+    for others in (None, counted):
+        cut = ordered.number_by_key(df, ["k"], ["ts", "p", "o"], range_rows=100, counted=others)
+        assert {tuple(r) for r in cut.collect()} == plain
+
+
 def test_hot_ride_id_joins_stretch_by_stretch(spark):
     """A third of all made-up messages share one ride id."""
     rnd, start = random.Random(5), dt.datetime(2026, 3, 2)

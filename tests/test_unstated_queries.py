@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet import jobs
-from rivulet.plans import digits, stations
+from rivulet.plans import digits, keyed, stations
 
 
 def test_partition_row_counts_cover_the_table(spark, sf001):
@@ -89,3 +89,19 @@ def test_stream_job_resumes_from_its_output_folder(spark, sf0001):
     counted = duckdb.sql(f"SELECT sum(count) FROM '{latest}/*.parquet'").fetchall()[0][0]
     from rivulet.plans.rides import finished_rides_in_box
     assert counted == finished_rides_in_box(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("range_rows", [1, 1_000_000])
+def test_history_counts_a_write_once(spark, tmp_path, range_rows):
+    """Made-up writes: replays, a tie with the base table, and one write_id under two keys."""
+    def store(table, *rows):
+        df = spark.createDataFrame(rows, "uuid string, user string, title string, s long, write_id long")
+        df.withColumn("written_at", F.timestamp_seconds("s")).drop("s").write.parquet(f"{tmp_path}/{table}.parquet")
+
+    store("kv_base", ("a", "u", None, 10, 1), ("c", None, "t", 10, 0))
+    store("kv_writes", *[("a", "v", "", 20, 2)] * 3, ("a", "w", "t", 10, 1), ("a", None, None, 20, 3), ("d", "u", "t", 5, 4), ("D", "u", "t", 5, 4))
+    rows = keyed.keyed_table_history(spark, str(tmp_path), range_rows=range_rows).collect()
+    seconds = [(r.uuid.lower(), r.version, r.user, int(r.written_at.timestamp()), r.replaced_at and int(r.replaced_at.timestamp())) for r in rows]
+    assert sorted(seconds, key=lambda r: r[:2]) == [
+        ("a", 1, "u", 10, 10), ("a", 2, "w", 10, 20), ("a", 3, "v", 20, 20), ("a", 4, None, 20, None),
+        ("c", 1, None, 10, None), ("d", 1, "u", 5, None)]
