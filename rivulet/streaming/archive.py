@@ -9,6 +9,9 @@ with the archive.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -30,20 +33,28 @@ def _offsets(size: int) -> Column:
     return F.floor(F.col("offset") / size)
 
 
-def _block() -> Column:
-    return F.xxhash64("topic", "partition", _offsets(BLOCK_OFFSETS)).alias(BLOCK)
-
-
-def _one_per_message(messages: DataFrame) -> DataFrame:
-    """Each message once, with its block, dealt out and ordered as its files are written.
+def _not_archived(new: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The messages of a batch that no earlier batch has archived.
 
-    The copies of a message always belong to the same file, so the exchange that
-    lays out the files also brings copies together.  Grouping by block first
-    gives the order that the writer needs.
+    Of the blocks that the batch touches, only offsets between a topic's lowest
+    and highest one in the batch are compared.  A stream that moves on therefore
+    skips almost all archived files, and one that is read again does not.
     """
-    laid_out = messages.withColumn("_file", _offsets(FILE_OFFSETS)).repartition("topic", "partition", "_file")
-    others = [F.first(c).alias(c) for c in COLUMNS if c not in MESSAGE]
-    return laid_out.select("*", _block()).groupBy(BLOCK, "topic", "partition", "_file", "offset").agg(*others)
+    spark = new.sparkSession
+    # One row per topic, partition and block of offsets in the batch.
+    touched = new.dropna(subset=MESSAGE).groupBy("topic", BLOCK).agg(F.min("offset"), F.max("offset")).collect()
+    paths, spans = [], {}
+    for topic, block, low, high in touched:
+        path = f"{folder}/{BLOCK}={block}"
+        if fs.exists(spark, path):
+            paths.append(path)
+            lowest, highest = spans.get(topic, (low, high))
+            spans[topic] = min(low, lowest), max(high, highest)
+    if not paths:
+        return new
+    near = reduce(or_, [(F.col("topic") == topic) & F.col("offset").between(*span) for topic, span in spans.items()])
+    older = spark.read.schema(_SCHEMA).option("basePath", folder).parquet(*paths).filter(near & (F.col(BATCH_COL) < batch_id))
+    return new.join(older.select(*MESSAGE), MESSAGE, "left_anti")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,19 +73,13 @@ def archive_stream(messages: DataFrame, folder: str, checkpoint: str, trigger: d
     folder = folder.rstrip("/")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select(*COLUMNS)
-        kept = batch
-        if batch_id > 0:  # Nothing is older than the first batch.
-            batch.persist()
-            # One value per topic, partition and block of offsets in the batch.
-            touched = [f"{folder}/{BLOCK}={row[0]}" for row in batch.select(_block()).distinct().collect()]
-            known = [path for path in touched if fs.exists(spark, path)]
-            if known:
-                older = spark.read.schema(_SCHEMA).option("basePath", folder).parquet(*known)
-                kept = batch.join(older.filter(F.col(BATCH_COL) < batch_id).select(*MESSAGE), MESSAGE, "left_anti")
-        _one_per_message(kept).select(*COLUMNS, BLOCK, F.lit(batch_id).cast("long").alias(BATCH_COL)).write.partitionBy(
-            BLOCK, BATCH_COL).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
-        batch.unpersist()
+        block = F.xxhash64("topic", "partition", _offsets(BLOCK_OFFSETS)).alias(BLOCK)
+        new = batch.select(*COLUMNS, block).dropDuplicates(MESSAGE)
+        # Nothing is older than the first batch, which is then needed only once.
+        kept = _not_archived(new.persist(), folder, batch_id) if batch_id > 0 else new
+        kept = kept.select(*COLUMNS, BLOCK, F.lit(batch_id).cast("long").alias(BATCH_COL))
+        kept.repartition("topic", "partition", _offsets(FILE_OFFSETS)).write.partitionBy(BLOCK, BATCH_COL).option(
+            "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+        new.unpersist()
 
     run_to_end(messages, checkpoint, handler=add, trigger=trigger)

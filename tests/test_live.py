@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rivulet.plans import archive, keyed, lines
 from rivulet.sources.tables import read_table
 from rivulet.streaming import runner
-from rivulet.streaming.archive import COLUMNS, MESSAGE, archive_stream
+from rivulet.streaming.archive import COLUMNS, MESSAGE, archive_stream, read_archive
 from tests.test_plans import plan
 
 
@@ -64,14 +64,22 @@ def test_archive_holds_each_message_once(spark, odd_dir, tmp_path, monkeypatch):
         assert same.count() == 0
 
 
-def test_archive_exchanges_a_first_batch_once(spark, sf0001, tmp_path, monkeypatch):
-    batch, plans = read_table(spark, sf0001, "post_msgs"), []
-    write = type(batch).write
-    monkeypatch.setattr(type(batch), "write", property(lambda df: plans.append(plan(df)) or write.fget(df)))
-    monkeypatch.setattr("rivulet.streaming.archive.run_to_end", lambda messages, checkpoint, handler, trigger: handler(messages, 0))
-    archive_stream(batch, str(tmp_path), "unused")
-    assert len(plans) == 1 and plans[0].count("Exchange ") == plans[0].count("Sort [") == 1
-    assert "InMemoryRelation" not in plans[0]
+def test_archive_reads_no_more_than_a_batch_needs(spark, sf0001, tmp_path, monkeypatch):
+    posts, plans = read_table(spark, sf0001, "post_msgs"), []
+    write = type(posts).write
+    monkeypatch.setattr(type(posts), "write", property(lambda df: plans.append(plan(df)) or write.fget(df)))
+
+    def run(messages, checkpoint, handler, trigger):
+        handler(messages.filter("offset < 50"), 0)
+        handler(messages.filter("offset >= 40"), 1)
+
+    monkeypatch.setattr("rivulet.streaming.archive.run_to_end", run)
+    archive_stream(posts, str(tmp_path), "unused")
+    first, second = plans
+    assert "InMemoryRelation" not in first and first.count("FileScan") == 1
+    # Archived offsets below those of the batch are skipped by the scan.
+    assert "GreaterThanOrEqual(offset,40)" in second
+    assert read_archive(spark, str(tmp_path)).count() == posts.select(*MESSAGE).distinct().count()
 
 
 def test_archive_keeps_odd_messages(spark, tmp_path, monkeypatch):
